@@ -43,7 +43,8 @@ REASON_NOT_INTEGER = "not_integer"
 REASON_OUT_OF_RANGE = "out_of_range"
 
 _EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_INTEGER_TOKEN = r"\A[+-]?[0-9]+\z"
+# A stripped line whose digits are ASCII parses when it matches this pattern.
+_INTEGER_LINE = r"\A[+-]?[0-9]+( [+-]?[0-9]+)*\z"
 
 
 def strip_controls(line: Column) -> Column:
@@ -51,25 +52,32 @@ def strip_controls(line: Column) -> Column:
     return F.regexp_replace(line, _EDGE_CONTROLS, "")
 
 
+def _ascii_digits(stripped: Column) -> Column:
+    return F.translate(stripped, DIGITS_FROM, DIGITS_TO)
+
+
 def tokens(line: Column) -> Column:
     """The line's tokens after stripping, with digits of any script as ASCII."""
-    stripped = strip_controls(line)
-    ascii_digits = F.translate(stripped, DIGITS_FROM, DIGITS_TO)
-    return F.split(ascii_digits, " ", -1)
+    return F.split(_ascii_digits(strip_controls(line)), " ", -1)
 
 
 def malformed_reason(line: Column) -> Column:
     """Why a line does not parse, or NULL when it does.
 
-    The first reason that holds wins: ``blank``, ``empty_token``,
-    ``not_integer``, ``out_of_range``.
+    The first reason that holds wins: ``blank`` (nothing left after
+    stripping), ``empty_token`` (two spaces in a row), ``not_integer`` (a
+    token that is not a sign and digits), ``out_of_range`` (a value beyond
+    32 bits).  The checks work on the whole line, so only the range test
+    looks at single tokens.
     """
-    toks = tokens(line)
+    stripped = strip_controls(line)
+    ascii_line = _ascii_digits(stripped)
+    values = F.split(ascii_line, " ", -1).try_cast("array<int>")
     return (
-        F.when(strip_controls(line) == "", F.lit(REASON_BLANK))
-        .when(F.exists(toks, lambda t: t == ""), F.lit(REASON_EMPTY_TOKEN))
-        .when(~F.forall(toks, lambda t: t.rlike(_INTEGER_TOKEN)), F.lit(REASON_NOT_INTEGER))
-        .when(~F.forall(toks, lambda t: t.try_cast("int").isNotNull()), F.lit(REASON_OUT_OF_RANGE))
+        F.when(stripped == "", F.lit(REASON_BLANK))
+        .when(stripped.contains("  "), F.lit(REASON_EMPTY_TOKEN))
+        .when(~ascii_line.rlike(_INTEGER_LINE), F.lit(REASON_NOT_INTEGER))
+        .when(F.exists(values, lambda v: v.isNull()), F.lit(REASON_OUT_OF_RANGE))
     )
 
 
@@ -79,9 +87,14 @@ def token_values(line: Column, dtype: str = "int") -> Column:
     Meant for lines whose :func:`malformed_reason` is NULL; tokens that do not
     parse become NULL instead of failing.
     """
-    return F.transform(tokens(line), lambda t: t.try_cast(dtype))
+    return tokens(line).try_cast(f"array<{dtype}>")
 
 
 def item_set(items: Column) -> Column:
     """A basket as a set: distinct non-NULL items, ascending."""
     return F.array_sort(F.array_distinct(F.filter(items, lambda x: x.isNotNull())))
+
+
+def value_set(values: Column) -> Column:
+    """Distinct values, ascending, of an array known to hold no NULL."""
+    return F.array_sort(F.array_distinct(values))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.parse import item_set, malformed_reason, token_values
+from basketlab.functions.parse import item_set, malformed_reason, token_values, value_set
 
 
 def distinct_lines(lines: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def parsed_baskets(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
         .where(F.col("reason").isNull())
         .select(
             F.col("line_id").alias("basket_id"),
-            item_set(F.col("tokens")).alias("items"),
+            value_set(F.col("tokens")).alias("items"),
             F.size("tokens").alias("n_tokens"),
             *keep,
         )

@@ -120,21 +120,39 @@ def order_itemsets(itemsets: DataFrame, item_freq: DataFrame) -> DataFrame:
     return grouped.select(F.transform("o", lambda x: x["item"]).alias("ordered"), "items", "freq")
 
 
-def _encode(weighted: DataFrame, keep: DataFrame, ranked: DataFrame, n_ranked: int) -> DataFrame:
+# Frequent-item dictionaries up to this many entries are shipped to tasks as
+# a literal map; larger ones are joined.
+DICTIONARY_ENTRIES = 50_000
+
+
+def _encode(weighted: DataFrame, keep: DataFrame | None, ranked: DataFrame, n_ranked: int) -> DataFrame:
     """Weighted baskets as ``group, codes, weight`` with codes of kept items only.
 
-    ``keep`` lists ``group, item`` pairs to keep (items frequent in the
-    group); codes are descending, so the least frequent item comes first.
-    Baskets holding no kept item are dropped; equal code arrays collapse.
+    Codes are descending, so the least frequent item comes first; baskets
+    holding no kept item are dropped.  ``keep`` lists ``group, item`` pairs
+    (items frequent in their group); without it every ranked item is kept.
+
+    The number of frequent items is at most the total item count over the
+    minimum count, whatever the data size, so when the dictionary is small
+    it travels with the tasks as a literal map and encoding needs no shuffle.
+    Otherwise items are exploded, joined with the dictionary and regrouped.
     """
+    if keep is None and n_ranked <= DICTIONARY_ENTRIES:
+        pairs = ranked.select("item", _code(F.col("rank"), F.col("item")).alias("code")).collect()
+        lookup = F.create_map(*[F.lit(v) for p in pairs for v in (p["item"], p["code"])])
+        codes = F.filter(F.transform("items", lambda x: F.element_at(lookup, x)), lambda c: c.isNotNull())
+        return weighted.select(
+            "group", F.sort_array(codes, asc=False).alias("codes"), "weight"
+        ).where(F.size("codes") > 0)
     keyed = weighted.select(F.monotonically_increasing_id().alias("_bid"), "group", "items", "weight")
     codes = ranked.select("item", _code(F.col("rank"), F.col("item")).alias("code"))
     exploded = keyed.select("_bid", "group", "weight", F.explode("items").alias("item"))
-    joined = exploded.join(keep, ["group", "item"], "left_semi").join(maybe_broadcast(codes, n_ranked, 24), "item")
-    per_basket = joined.groupBy("_bid", "group", "weight").agg(
+    if keep is not None:
+        exploded = exploded.join(keep, ["group", "item"], "left_semi")
+    joined = exploded.join(maybe_broadcast(codes, n_ranked, 24), "item")
+    return joined.groupBy("_bid", "group", "weight").agg(
         F.sort_array(F.collect_list("code"), asc=False).alias("codes")
     )
-    return per_basket.groupBy("group", "codes").agg(F.sum("weight").alias("weight"))
 
 
 def _first_rows(encoded: DataFrame) -> DataFrame:
@@ -168,6 +186,7 @@ def mine_weighted(
     min_count: int,
     max_len: int | None = None,
     anchors: Iterable[int] | DataFrame | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Every non-empty itemset whose support (sum of weights) is at least ``min_count``.
 
@@ -176,55 +195,76 @@ def mine_weighted(
     size.  ``anchors`` (items, or a one-column table) restricts the result to
     itemsets whose least frequent member is an anchor; ranks come from all
     baskets, so disjoint anchor sets give disjoint slices of the full result.
+    ``materialized`` says that ``weighted`` is already a written table, so it
+    is not written again.
     """
-    spark = weighted.sparkSession
     grouped = weighted.select(F.lit(0).cast("bigint").alias("group"), "items", "weight")
-    thresholds = spark.createDataFrame([(0, max(int(min_count), 1))], "group bigint, min_count bigint")
-    return mine_grouped(grouped, thresholds, max_len, anchors).drop("group")
+    return mine_grouped(grouped, max(int(min_count), 1), max_len, anchors, materialized).drop("group")
 
 
 def mine_grouped(
     weighted: DataFrame,
-    thresholds: DataFrame,
+    thresholds: DataFrame | int,
     max_len: int | None = None,
     anchors: Iterable[int] | DataFrame | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Frequent itemsets of several groups of baskets in one run.
 
     ``weighted`` has ``group`` (bigint), ``items`` and ``weight``;
-    ``thresholds`` has ``group`` and ``min_count`` (values below 1 mean 1).
-    Returns ``group, items, freq`` for every group, each against its own
-    minimum count.  All groups share the rounds and the shuffles, so the
-    number of jobs depends only on the longest itemset.
+    ``thresholds`` is one minimum count for all groups, or a table of
+    ``group`` and ``min_count`` (values below 1 mean 1).  Returns
+    ``group, items, freq`` for every group, each against its own minimum
+    count.  All groups share the rounds and the shuffles, so the number of
+    jobs depends only on the longest itemset.
     """
     if max_len is not None and int(max_len) < 1:
         raise ValueError(f"max_len must be at least 1, got {max_len}")
     spark = weighted.sparkSession
     empty = spark.createDataFrame([], "group bigint, items array<int>, freq bigint")
-    limits = materialize(
-        thresholds.select(
-            F.col("group").cast("bigint"), F.greatest(F.col("min_count").cast("bigint"), F.lit(1)).alias("mc")
-        ),
-        "thresholds",
-    )
-    n_groups = limits.count()
-    limits_b = maybe_broadcast(limits, n_groups, 24)
 
-    weighted = materialize(weighted.select("group", "items", "weight"), "weighted")
+    if isinstance(thresholds, DataFrame):
+        limits = materialize(
+            thresholds.select(
+                F.col("group").cast("bigint"),
+                F.greatest(F.col("min_count").cast("bigint"), F.lit(1)).alias("mc"),
+            ),
+            "thresholds",
+        )
+        limits_b = maybe_broadcast(limits, limits.count(), 24)
+
+        def frequent(df: DataFrame, count_col: str) -> DataFrame:
+            return df.join(limits_b, "group").where(F.col(count_col) >= F.col("mc")).drop("mc")
+    else:
+        mc = max(int(thresholds), 1)
+
+        def frequent(df: DataFrame, count_col: str) -> DataFrame:
+            return df.where(F.col(count_col) >= F.lit(mc))
+
+    source = weighted.select("group", "items", "weight")
+    if not materialized:
+        source = materialize(source, "weighted")
     counts = (
-        weighted.select("group", F.explode("items").alias("item"), "weight")
+        source.select("group", F.explode("items").alias("item"), "weight")
         .groupBy("group", "item")
         .agg(F.sum("weight").alias("freq"))
     )
-    freq = materialize(
-        counts.join(limits_b, "group").where(F.col("freq") >= F.col("mc")).drop("mc"), "freq-items"
-    )
-    n_freq = freq.count()
-    if n_freq == 0:
-        return empty
-    totals = freq.groupBy("item").agg(F.sum("freq").alias("freq"))
-    n_items = totals.count()
-    ranked = materialize(rank_items(totals, n_items), "ranked-items")
+    single_group = not isinstance(thresholds, DataFrame)
+    if single_group:
+        freq = materialize(rank_items(frequent(counts, "freq").select("group", "item", "freq")), "ranked-items")
+        ranked = freq
+        n_items = freq.count()
+        if n_items == 0:
+            return empty
+        keep = None
+    else:
+        freq = materialize(frequent(counts, "freq"), "freq-items")
+        if freq.count() == 0:
+            return empty
+        totals = freq.groupBy("item").agg(F.sum("freq").alias("freq"))
+        n_items = totals.count()
+        ranked = materialize(rank_items(totals, n_items), "ranked-items")
+        keep = freq.select("group", "item")
 
     singles = freq
     if anchors is not None:
@@ -234,8 +274,7 @@ def mine_grouped(
     if max_len is not None and int(max_len) == 1:
         return levels[0]
 
-    encoded = _encode(weighted, freq.select("group", "item"), ranked, n_items)
-    first = _first_rows(encoded)
+    first = _first_rows(_encode(source, keep, ranked, n_items))
     if anchors is not None:
         anchor_codes = ranked.join(_anchor_table(spark, anchors), "item", "left_semi").select(
             _code(F.col("rank"), F.col("item")).alias("code")
@@ -249,7 +288,8 @@ def mine_grouped(
         .agg(F.sum("weight").alias("weight")),
         "rows-1",
     )
-    remove_materialized(weighted)
+    if not materialized:
+        remove_materialized(source)
 
     size = 1
     previous = rows
@@ -260,11 +300,7 @@ def mine_grouped(
             f"rows-{size}",
         )
         counted = materialize(
-            candidates.groupBy("group", "prefix")
-            .agg(F.sum("weight").alias("freq"))
-            .join(limits_b, "group")
-            .where(F.col("freq") >= F.col("mc"))
-            .drop("mc"),
+            frequent(candidates.groupBy("group", "prefix").agg(F.sum("weight").alias("freq")), "freq"),
             f"itemsets-{size}",
         )
         n_level = counted.count()
@@ -277,6 +313,10 @@ def mine_grouped(
                 "group", F.array_sort(F.transform("prefix", _decode)).alias("items"), F.col("freq")
             )
         )
+        # An itemset one larger needs all of its subsets of this size to be
+        # frequent, so fewer than size + 1 of them end the search.
+        if n_level < size + 1:
+            break
         rows = candidates.where(F.size("rest") > 0).join(
             maybe_broadcast(counted.select("group", "prefix"), n_level, 24 + 8 * size),
             ["group", "prefix"],

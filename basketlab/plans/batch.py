@@ -43,7 +43,7 @@ def mine_training(spark: SparkSession, folder: str, min_support: float, max_len:
     M.check_support(min_support)
     weighted = compacted_baskets(spark, folder)
     n = M.total_weight(weighted)
-    itemsets = M.mine_weighted(weighted, M.min_count_for(min_support, n), max_len, anchors)
+    itemsets = M.mine_weighted(weighted, M.min_count_for(min_support, n), max_len, anchors, materialized=True)
     return itemsets, n
 
 
@@ -261,7 +261,7 @@ def weighted_itemsets(spark: SparkSession, folder: str, min_count: int | None =
         min_count = M.min_count_for(share, M.total_weight(weighted))
     if int(min_count) < 1:
         raise ValueError(f"min_count must be at least 1, got {min_count}")
-    return M.mine_weighted(weighted, int(min_count))
+    return M.mine_weighted(weighted, int(min_count), materialized=True)
 
 
 def brand_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,7 +279,7 @@ def brand_frequent_itemsets(spark: SparkSession, folder: str, min_support: float
     M.check_support(min_support)
     weighted = materialize(B.compact(brand_baskets(spark, folder)), "brand-baskets")
     n = M.total_weight(weighted)
-    return M.mine_weighted(weighted, M.min_count_for(min_support, n))
+    return M.mine_weighted(weighted, M.min_count_for(min_support, n), materialized=True)
 
 
 def itemsets_by_month(spark: SparkSession, folder: str, min_support: float = 0.02) -> DataFrame:
@@ -296,7 +296,7 @@ def itemsets_by_month(spark: SparkSession, folder: str, min_support: float = 0.0
     thresholds = monthly.groupBy("group").agg(
         F.ceil(F.lit(float(min_support)) * F.sum("weight").cast("double")).cast("bigint").alias("min_count")
     )
-    found = M.mine_grouped(monthly.drop("month"), thresholds)
+    found = M.mine_grouped(monthly.drop("month"), thresholds, materialized=True)
     return found.select(F.date_from_unix_date(F.col("group").cast("int")).alias("month"), "items", "freq")
 
 

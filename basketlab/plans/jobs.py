@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlab.functions.parse import item_set
+from basketlab.functions.parse import item_set, value_set
 from basketlab.operators import baskets as B
 from basketlab.operators import mining as M
 from basketlab.operators import rules as R
@@ -70,7 +70,7 @@ def sampled_itemsets(spark: SparkSession, lines: DataFrame, fraction: float = SA
     M.check_support(min_support)
     sampled = B.distinct_lines(B.sample_by_hash(lines.select("line_id", "line"), fraction, seed))
     parsed = _parsed_or_fail(sampled, "training")
-    baskets = materialize(parsed.select(F.col("line_id").alias("basket_id"), item_set(F.col("tokens")).alias("items")),
+    baskets = materialize(parsed.select(F.col("line_id").alias("basket_id"), value_set(F.col("tokens")).alias("items")),
                           "sampled-baskets")
     n = baskets.count()
     itemsets = M.mine_weighted(B.compact(baskets), M.min_count_for(min_support, n))
@@ -103,7 +103,7 @@ def validated_mine_job(spark: SparkSession, lines: DataFrame, dst: str, quaranti
     sampled.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode(
         "errorifexists"
     ).parquet(quarantine)
-    baskets = sampled.where(F.col("reason").isNull()).select(item_set(F.col("tokens")).alias("items"))
+    baskets = sampled.where(F.col("reason").isNull()).select(value_set(F.col("tokens")).alias("items"))
     n = baskets.count()
     itemsets = materialize(M.mine_weighted(B.compact(baskets), M.min_count_for(min_support, n)), "itemsets")
     return _write_and_read_back(_rendered(itemsets, with_freq=False), dst)
@@ -116,7 +116,7 @@ def write_itemsets_job(spark: SparkSession, lines: DataFrame, dst: str, min_supp
     M.check_support(min_support)
     weighted = materialize(B.compact(B.training_baskets(lines)), "compacted")
     n = M.total_weight(weighted)
-    itemsets = materialize(M.mine_weighted(weighted, M.min_count_for(min_support, n)), "itemsets")
+    itemsets = materialize(M.mine_weighted(weighted, M.min_count_for(min_support, n), materialized=True), "itemsets")
     return _write_and_read_back(_rendered(itemsets, with_freq=True), dst)
 
 
@@ -135,7 +135,7 @@ def recommend_job(spark: SparkSession, lines: DataFrame, queries: DataFrame, dst
     parsed = _parsed_or_fail(B.distinct_lines(queries.select("line_id", "line")), "query")
     rules = materialize(R.all_rules(itemsets), "rules")
     frequent = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"))
-    query_sets = parsed.select(F.col("line_id").alias("basket_id"), item_set(F.col("tokens")).alias("items"))
+    query_sets = parsed.select(F.col("line_id").alias("basket_id"), value_set(F.col("tokens")).alias("items"))
     pruned = B.prune_items(query_sets, frequent)
     recs = materialize(
         R.recommend(pruned, rules, "basket_id", rules.count()).withColumnRenamed("basket_id", "line_id"), "recs"
@@ -149,7 +149,7 @@ def recommend_given_rules_job(spark: SparkSession, queries: DataFrame, rules: Da
     if path_exists(spark, dst):
         raise FileExistsError(f"output path already exists: {dst}")
     parsed = _parsed_or_fail(B.distinct_lines(queries.select("line_id", "line")), "query")
-    query_sets = parsed.select(F.col("line_id").alias("basket_id"), item_set(F.col("tokens")).alias("items"))
+    query_sets = parsed.select(F.col("line_id").alias("basket_id"), value_set(F.col("tokens")).alias("items"))
     usable = materialize(R.clean_rules(rules), "given-rules")
     recs = materialize(
         R.recommend(query_sets, usable, "basket_id", usable.count()).withColumnRenamed("basket_id", "line_id"),
@@ -170,7 +170,7 @@ def export_rules_job(spark: SparkSession, lines: DataFrame, dst: str, quarantine
     distinct.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode(
         "errorifexists"
     ).parquet(quarantine)
-    baskets = distinct.where(F.col("reason").isNull()).select(item_set(F.col("tokens")).alias("items"))
+    baskets = distinct.where(F.col("reason").isNull()).select(value_set(F.col("tokens")).alias("items"))
     weighted = materialize(B.compact(baskets), "compacted")
     n = M.total_weight(weighted)
     itemsets = materialize(M.mine_weighted(weighted, M.min_count_for(min_support, n)), "itemsets")
@@ -230,7 +230,7 @@ def ingest_basket_lines(spark: SparkSession, lines: DataFrame, table: str, quara
     )
     good = parsed.where(F.col("reason").isNull()).select(
         F.col("line_id").alias("basket_id"),
-        item_set(F.col("tokens")).alias("items"),
+        value_set(F.col("tokens")).alias("items"),
         F.size("tokens").alias("n_tokens"),
         "file_name",
         "received_at",
@@ -248,7 +248,7 @@ def ingest_query_lines(spark: SparkSession, lines: DataFrame, table: str, quaran
     )
     good = parsed.where(F.col("reason").isNull()).select(
         F.col("line_id").alias("basket_id"),
-        item_set(F.col("tokens")).alias("items"),
+        value_set(F.col("tokens")).alias("items"),
         "next_item",
         "received_at",
     )
@@ -370,7 +370,7 @@ def fold_day(spark: SparkSession, lines: DataFrame, state: str, day: date) -> No
     parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason", F.lit(day).alias("day")).write.mode(
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{state}/quarantine")
-    fresh = B.compact(parsed.where(F.col("reason").isNull()).select(item_set(F.col("tokens")).alias("items")))
+    fresh = B.compact(parsed.where(F.col("reason").isNull()).select(value_set(F.col("tokens")).alias("items")))
     merged = B.merge_weighted(fresh, spark.read.parquet(current)) if current else fresh
     target = f"{state}/compacted/{day.isoformat()}-{scratch_path(spark, 'v').rsplit('-', 1)[-1]}"
     merged.write.mode("errorifexists").parquet(target)
