@@ -42,52 +42,68 @@ REASON_EMPTY_TOKEN = "empty_token"
 REASON_NOT_INTEGER = "not_integer"
 REASON_OUT_OF_RANGE = "out_of_range"
 
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# The characters stripped from both ends of a line: U+0000 to U+0020.
+EDGE_CHARACTERS = "".join(chr(c) for c in range(0x21))
 # A stripped line whose digits are ASCII parses when it matches this pattern.
 _INTEGER_LINE = r"\A[+-]?[0-9]+( [+-]?[0-9]+)*\z"
 
 
 def strip_controls(line: Column) -> Column:
     """Remove U+0000 to U+0020 from both ends of a string."""
-    return F.regexp_replace(line, _EDGE_CONTROLS, "")
+    return F.btrim(line, F.lit(EDGE_CHARACTERS))
 
 
-def _ascii_digits(stripped: Column) -> Column:
-    return F.translate(stripped, DIGITS_FROM, DIGITS_TO)
+def ascii_line(line: Column) -> Column:
+    """The stripped line with digits of any script as ASCII digits.
 
+    Only lines holding a non-ASCII character (more bytes than characters)
+    go through the digit table.
+    """
+    stripped = strip_controls(line)
+    return F.when(F.length(stripped) == F.octet_length(stripped), stripped).otherwise(
+        F.translate(stripped, DIGITS_FROM, DIGITS_TO)
+    )
 
-def tokens(line: Column) -> Column:
-    """The line's tokens after stripping, with digits of any script as ASCII."""
-    return F.split(_ascii_digits(strip_controls(line)), " ", -1)
 
+def split_values(ascii: Column, dtype: str = "int") -> Column:
+    """Tokens of an :func:`ascii_line` as numbers; tokens that do not parse become NULL."""
+    return F.split(ascii, " ", -1).try_cast(f"array<{dtype}>")
 
-def malformed_reason(line: Column) -> Column:
-    """Why a line does not parse, or NULL when it does.
+
+def reason_of(ascii: Column, values: Column) -> Column:
+    """Why a line does not parse, from its :func:`ascii_line` and :func:`split_values`.
 
     The first reason that holds wins: ``blank`` (nothing left after
     stripping), ``empty_token`` (two spaces in a row), ``not_integer`` (a
     token that is not a sign and digits), ``out_of_range`` (a value beyond
-    32 bits).  The checks work on the whole line, so only the range test
-    looks at single tokens.
+    32 bits).  NULL when the line parses.
     """
-    stripped = strip_controls(line)
-    ascii_line = _ascii_digits(stripped)
-    values = F.split(ascii_line, " ", -1).try_cast("array<int>")
     return (
-        F.when(stripped == "", F.lit(REASON_BLANK))
-        .when(stripped.contains("  "), F.lit(REASON_EMPTY_TOKEN))
-        .when(~ascii_line.rlike(_INTEGER_LINE), F.lit(REASON_NOT_INTEGER))
+        F.when(ascii == "", F.lit(REASON_BLANK))
+        .when(ascii.contains("  "), F.lit(REASON_EMPTY_TOKEN))
+        .when(~ascii.rlike(_INTEGER_LINE), F.lit(REASON_NOT_INTEGER))
         .when(F.exists(values, lambda v: v.isNull()), F.lit(REASON_OUT_OF_RANGE))
     )
 
 
+def tokens(line: Column) -> Column:
+    """The line's tokens after stripping, with digits of any script as ASCII."""
+    return F.split(ascii_line(line), " ", -1)
+
+
+def malformed_reason(line: Column) -> Column:
+    """Why a line does not parse, or NULL when it does (see :func:`reason_of`)."""
+    ascii = ascii_line(line)
+    return reason_of(ascii, split_values(ascii))
+
+
 def token_values(line: Column, dtype: str = "int") -> Column:
-    """The token values in written order, repeats kept.
+    """Integer values of the line's tokens, in written order.
 
     Meant for lines whose :func:`malformed_reason` is NULL; tokens that do not
     parse become NULL instead of failing.
     """
-    return tokens(line).try_cast(f"array<{dtype}>")
+    return split_values(ascii_line(line), dtype)
 
 
 def item_set(items: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.parse import item_set, malformed_reason, token_values, value_set
+from basketlab.functions.parse import ascii_line, item_set, reason_of, split_values, value_set
 
 
 def distinct_lines(lines: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -28,10 +28,18 @@ def distinct_lines(lines: DataFrame, cols: list[str] | None = None) -> DataFrame
 
 
 def with_parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``reason`` (NULL when the line parses) and ``tokens`` (int values)."""
-    line = F.col(line_col)
-    return lines.withColumn("reason", malformed_reason(line)).withColumn(
-        "tokens", F.when(F.col("reason").isNull(), token_values(line))
+    """Add ``reason`` (NULL when the line parses) and ``tokens`` (int values).
+
+    The stripped line and its values are computed once, as columns of their
+    own, and both the reason and the tokens are read from them.
+    """
+    staged = lines.withColumn("_ascii", ascii_line(F.col(line_col))).withColumn(
+        "_values", split_values(F.col("_ascii"))
+    )
+    return (
+        staged.withColumn("reason", reason_of(F.col("_ascii"), F.col("_values")))
+        .withColumn("tokens", F.when(F.col("reason").isNull(), F.col("_values")))
+        .drop("_ascii", "_values")
     )
 
 
