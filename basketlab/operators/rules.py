@@ -8,8 +8,10 @@ Matching baskets against antecedents is a containment join.  Instead of
 comparing every basket with every rule, each antecedent is keyed by one of
 its items (the one held by the fewest query baskets), the exploded basket
 items are equi-joined on that key, and the remaining antecedent items are
-checked on the joined pairs.  Empty antecedents apply everywhere and are keyed
-by a marker that every basket carries once.
+checked on the joined pairs.  Empty antecedents apply everywhere: every
+basket carries one marker key, spread over :data:`MARKER_SALT` values by a
+hash of its id, and the empty antecedent is copied once per value, so no
+single join key gathers every basket.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from basketlab.operators.ranking import top_per_group
 # Join key shared by every basket and every empty antecedent; it lies outside
 # the 32-bit item range, so it never equals an item.
 _EVERY_BASKET = 1 << 40
+# Number of marker keys the baskets are spread over.
+MARKER_SALT = 64
 
 
 def all_rules(itemsets: DataFrame) -> DataFrame:
@@ -86,9 +90,8 @@ def clean_rules(rules: DataFrame, need_confidence: bool = True) -> DataFrame:
 
 def _exploded_baskets(baskets: DataFrame, id_col: str) -> DataFrame:
     """One row per basket item, plus one marker row per basket; all columns kept."""
-    keys = F.concat(
-        F.transform("items", lambda x: x.cast("bigint")), F.array(F.lit(_EVERY_BASKET).cast("bigint"))
-    )
+    marker = F.lit(_EVERY_BASKET).cast("bigint") + F.pmod(F.xxhash64(F.col(id_col)), F.lit(MARKER_SALT))
+    keys = F.concat(F.transform("items", lambda x: x.cast("bigint")), F.array(marker))
     return baskets.select("*", F.explode(keys).alias("key"))
 
 
@@ -110,8 +113,10 @@ def _keyed_antecedents(antecedents: DataFrame, baskets: DataFrame) -> DataFrame:
         .where(F.col("k.n") > 0)
         .select("antecedent", F.col("k.item").cast("bigint").alias("key"))
     )
-    empty = distinct.where(F.size("antecedent") == 0).select(
-        "antecedent", F.lit(_EVERY_BASKET).cast("bigint").alias("key")
+    empty = (
+        distinct.where(F.size("antecedent") == 0)
+        .select("antecedent", F.explode(F.sequence(F.lit(0), F.lit(MARKER_SALT - 1))).alias("salt"))
+        .select("antecedent", (F.lit(_EVERY_BASKET).cast("bigint") + F.col("salt")).alias("key"))
     )
     return keyed.unionByName(empty)
 
