@@ -203,18 +203,18 @@ def frequent_itemsets_max_length(spark: SparkSession, folder: str, min_support:
 def anchored_itemsets(spark: SparkSession, folder: str, min_support: float = 0.01, anchors=None) -> DataFrame:
     """Frequent itemsets whose least frequent member is an anchor.
 
-    Without ``anchors`` the anchors are the even-numbered items, a fixed half
-    of the catalogue that is easy to reproduce.
+    Without ``anchors`` the anchors are the less popular half of the frequent
+    items (rank at least half their number): the long tail, whose itemsets a
+    report over the whole catalogue buries under the best sellers.
     """
+    M.check_support(min_support)
+    weighted = compacted_baskets(spark, folder)
+    min_count = M.min_count_for(min_support, M.total_weight(weighted))
     if anchors is None:
-        anchors = (
-            B.training_baskets(T.basket_lines(spark, folder))
-            .select(F.explode("items").alias("item"))
-            .where(F.col("item") % 2 == 0)
-            .distinct()
-        )
-    itemsets, _ = mine_training(spark, folder, min_support, anchors=anchors)
-    return itemsets
+        ranked = M.rank_items(M.frequent_items(weighted, min_count))
+        n_frequent = ranked.count()
+        anchors = ranked.where(F.col("rank") >= n_frequent // 2).select("item")
+    return M.mine_weighted(weighted, min_count, anchors=anchors, materialized=True)
 
 
 def order_itemsets(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
