@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
-import numpy as np
-
 # A single space with other characters on both sides.
 _CUT = re.compile(r" (?=\S)(?<=\S )")
 # White space besides the space itself; next to a space it belongs to one piece with it.
 _RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 _MIXED_SPACE = ("  ", " \n", "\n ", " \t", "\t ", " \r", "\r ")
+# ASCII marks without the apostrophe, which may belong to the letters after it.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Words a worker remembers (about 250 bytes each), and the longest one worth remembering.
 REMEMBERED = 800_000
 LONGEST = 40
@@ -32,7 +33,7 @@ def _words(text: str) -> list[str]:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to unsigned 32-bit ids in the machine's byte order, without special tokens."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -47,29 +48,29 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
-
-    def _encode_word(self, word: str) -> bytes:
-        """The ids of a space and ``word``, which has letters only or anything else."""
-        if word.isalpha() and max(word) < "ɐ":
-            # One letter run is one unit of the vocabulary, so the model needs no further splitting.
-            tokens = self._model.tokenize((" " + word).translate(self._written))
-            return np.array([t.id for t in tokens], "<u4").tobytes()
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            return self._word(word[:-1]) + self._first(word[-1])
-        return self._encode(" " + word)
+        """The ids of a text with or without a space before it."""
+        word = text[1:] if text[:1] == " " else text
+        if word.isalpha() and (word.isascii() or max(word) < "ɐ"):
+            # One run of letters is one unit of the vocabulary, so the model needs no further splitting.
+            return array("I", [t.id for t in self._model.tokenize(text.translate(self._written))]).tobytes()
+        stem = text.rstrip(_MARKS)
+        if len(stem) < len(text) and stem[-1:].isalpha():
+            # A run of marks after a letter is a unit of its own.
+            return self._encode(stem) + self._first(text[len(stem) :])
+        before, line_end, after = text.partition("\n")
+        if line_end and before.strip() and after and not (before[-1].isspace() or after[0].isspace()):
+            return self._encode(before) + self._first("\n") + self._first(after)
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _word(self, word: str) -> bytes:
-        ids = self._known.get(word)
-        if ids is None:
-            ids = self._encode_word(word)
-            if len(word) <= LONGEST:
-                if len(self._known) >= REMEMBERED:
-                    self._known.clear()
-                self._known[word] = ids
+        ids = self._encode(" " + word)
+        if len(word) <= LONGEST:
+            if len(self._known) >= REMEMBERED:
+                self._known.clear()
+            self._known[word] = ids
         return ids
 
-    @lru_cache(maxsize=10_000)
+    @lru_cache(maxsize=20_000)
     def _first(self, word: str) -> bytes:
         return self._encode(word)
 
