@@ -20,8 +20,9 @@ _RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 _MIXED_SPACE = ("  ", " \n", "\n ", " \t", "\t ", " \r", "\r ")
 # ASCII marks without the apostrophe, which may belong to the letters after it.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-# Words a worker remembers (about 250 bytes each), and the longest one worth remembering.
-REMEMBERED = 800_000
+# Words a worker remembers in each of two generations (about 250 bytes each), and
+# the longest one worth remembering.
+REMEMBERED = 600_000
 LONGEST = 40
 
 
@@ -46,6 +47,7 @@ class TextEncoder:
         # How the vocabulary writes a space and the letters of European alphabets.
         self._written = {c: split(chr(c))[0][0] for c in [32, *range(65, 0x250)] if c == 32 or chr(c).isalpha()}
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         """The ids of a text with or without a space before it."""
@@ -63,10 +65,10 @@ class TextEncoder:
         return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _word(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
+        ids = self._older.get(word) or self._encode(" " + word)
         if len(word) <= LONGEST:
             if len(self._known) >= REMEMBERED:
-                self._known.clear()
+                self._known, self._older = {}, self._known
             self._known[word] = ids
         return ids
 
