@@ -13,52 +13,47 @@ import numpy as np
 # Ids in a word and bits of each, by selector; selector 0 is the escape.
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], "i8")
 BITS = 60 // COUNTS
-BLOCK = 1024
+BLOCK = 512
 
 
 def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words (``u8``) of a run of ids below 2**60 and the first word of each block."""
     n = len(ids)
-    n_blocks = -(-n // BLOCK)
     if not n:
         return np.zeros(0, "u8"), np.zeros(0, "u4")
-    # Beyond a block's end, ids count as too wide for any selector.
-    padded = np.full((n_blocks, BLOCK + int(COUNTS[-1])), 1 << 60, "u8")
-    full = np.zeros(n_blocks * BLOCK, "u8")
-    full[:n] = ids
-    full[n:] = 1 << 60
-    padded[:, :BLOCK] = full.reshape(n_blocks, BLOCK)
+    n_blocks = -(-n // BLOCK)
+    # For the search half-size numbers do: what exceeds them takes a word alone, as does the end of a block.
+    widest = np.full((n_blocks, BLOCK + int(COUNTS[-1])), 1 << 31, "u4")
+    whole = n // BLOCK
+    small = np.minimum(ids, 1 << 31).astype("u4", copy=False)
+    widest[:whole, :BLOCK] = small[: whole * BLOCK].reshape(whole, BLOCK)
+    widest[whole:, : n - whole * BLOCK] = small[whole * BLOCK :]
     # For every place, the most ids that a word starting there can take.
-    best = np.zeros((n_blocks, BLOCK), "i1")
-    widest, width = padded, 1
-    for selector, (count, bits) in enumerate(zip(COUNTS.tolist(), BITS.tolist(), strict=True)):
+    best, width = np.zeros((n_blocks, BLOCK), "i1"), 1
+    for selector, (count, bits) in enumerate(zip(COUNTS[1:].tolist(), BITS[1:].tolist(), strict=True), 1):
         while width < count:
             step = min(width, count - width)
             widest = np.maximum(widest[:, :-step], widest[:, step:])
             width += step
         fits = widest[:, :BLOCK] < (1 << bits)
-        if selector and not fits.any():
+        if not fits.any():
             break
-        best[fits] = selector
+        best += fits  # what fits a selector fits those before it
     # All blocks advance together, a word at a time.
-    at, rows, words, owners = np.zeros(n_blocks, "i8"), np.arange(n_blocks), [], []
-    ends = np.full(n_blocks, BLOCK)
-    ends[-1] = n - (n_blocks - 1) * BLOCK
-    while len(rows):
-        selector = best[rows, at]
-        word = selector.astype("u8") << np.uint64(60)
-        count, bits = COUNTS[selector], BITS[selector]
-        for k in range(int(count.max())):
-            more = k < count
-            word[more] |= padded[rows[more], at[more] + k] << (k * bits[more]).astype("u8")
-        words.append(word)
-        owners.append(rows)
-        at = at + count
-        on = at < ends[rows]
-        at, rows = at[on], rows[on]
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(words)[order], np.searchsorted(owner[order], np.arange(n_blocks)).astype("u4")
+    best, at = best.ravel(), np.arange(n_blocks) * BLOCK
+    ends, places = np.minimum(at + BLOCK, n), []
+    while len(at):
+        places.append(at)
+        at = at + COUNTS[best[at]]
+        on = at < ends
+        at, ends = at[on], ends[on]
+    place = np.sort(np.concatenate(places))
+    selector = best[place]
+    words, counts, bits = selector.astype("u8") << np.uint64(60), COUNTS[selector], BITS[selector].astype("u8")
+    for k in range(int(counts.max())):
+        more = np.flatnonzero(k < counts) if k else slice(None)
+        words[more] |= ids[place[more] + k].astype("u8") << (bits[more] * np.uint64(k))
+    return words, np.searchsorted(place, np.arange(n_blocks) * BLOCK).astype("u4")
 
 
 def decode_ids(words: np.ndarray) -> np.ndarray:
