@@ -45,7 +45,8 @@ REASON_OUT_OF_RANGE = "out_of_range"
 # The characters stripped from both ends of a line: U+0000 to U+0020.
 EDGE_CHARACTERS = "".join(chr(c) for c in range(0x21))
 # A stripped line whose digits are ASCII parses when it matches this pattern.
-_INTEGER_LINE = r"\A[+-]?[0-9]+( [+-]?[0-9]+)*\z"
+# Possessive repeats need no stack for each item, so baskets can be of any length.
+_INTEGER_LINE = r"\A[+-]?[0-9]++(?: [+-]?[0-9]++)*+\z"
 
 
 def strip_controls(line: Column) -> Column:

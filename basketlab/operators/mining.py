@@ -120,9 +120,6 @@ def order_itemsets(itemsets: DataFrame, item_freq: DataFrame) -> DataFrame:
     return grouped.select(F.transform("o", lambda x: x["item"]).alias("ordered"), "items", "freq")
 
 
-# Frequent-item dictionaries up to this many entries are shipped to tasks as
-# a literal map; larger ones are joined.
-DICTIONARY_ENTRIES = 50_000
 
 
 def _encode(weighted: DataFrame, keep: DataFrame | None, ranked: DataFrame, n_ranked: int) -> DataFrame:
@@ -132,18 +129,8 @@ def _encode(weighted: DataFrame, keep: DataFrame | None, ranked: DataFrame, n_ra
     holding no kept item are dropped.  ``keep`` lists ``group, item`` pairs
     (items frequent in their group); without it every ranked item is kept.
 
-    The number of frequent items is at most the total item count over the
-    minimum count, whatever the data size, so when the dictionary is small
-    it travels with the tasks as a literal map and encoding needs no shuffle.
-    Otherwise items are exploded, joined with the dictionary and regrouped.
+    Items are exploded, joined with their codes and regrouped.
     """
-    if keep is None and n_ranked <= DICTIONARY_ENTRIES:
-        pairs = ranked.select("item", _code(F.col("rank"), F.col("item")).alias("code")).collect()
-        lookup = F.create_map(*[F.lit(v) for p in pairs for v in (p["item"], p["code"])])
-        codes = F.filter(F.transform("items", lambda x: F.element_at(lookup, x)), lambda c: c.isNotNull())
-        return weighted.select(
-            "group", F.sort_array(codes, asc=False).alias("codes"), "weight"
-        ).where(F.size("codes") > 0)
     keyed = weighted.select(F.monotonically_increasing_id().alias("_bid"), "group", "items", "weight")
     codes = ranked.select("item", _code(F.col("rank"), F.col("item")).alias("code"))
     exploded = keyed.select("_bid", "group", "weight", F.explode("items").alias("item"))
@@ -292,37 +279,41 @@ def mine_grouped(
         remove_materialized(source)
 
     size = 1
-    previous = rows
+    # An itemset one larger needs all of its subsets of this size to be frequent.
+    # With anchors only those that keep the anchored member are found here.
+    spared = 1 if anchors is None else 0
     while max_len is None or size < int(max_len):
         size += 1
-        candidates = materialize(
-            _extend(rows).groupBy("group", "prefix", "rest").agg(F.sum("weight").alias("weight")),
-            f"rows-{size}",
-        )
         counted = materialize(
-            frequent(candidates.groupBy("group", "prefix").agg(F.sum("weight").alias("freq")), "freq"),
+            frequent(
+                rows.select("group", "prefix", F.explode("rest").alias("code"), "weight")
+                .groupBy("group", "prefix", "code")
+                .agg(F.sum("weight").alias("freq")),
+                "freq",
+            ),
             f"itemsets-{size}",
         )
         n_level = counted.count()
-        remove_materialized(previous)
-        previous = candidates
         if n_level == 0:
             break
+        members = F.concat("prefix", F.array("code"))
         levels.append(
-            counted.select(
-                "group", F.array_sort(F.transform("prefix", _decode)).alias("items"), F.col("freq")
-            )
+            counted.select("group", F.array_sort(F.transform(members, _decode)).alias("items"), F.col("freq"))
         )
-        # An itemset one larger needs all of its subsets of this size to be
-        # frequent, so fewer than size + 1 of them end the search.
-        if n_level < size + 1:
+        if n_level < size + spared or size == max_len:
             break
-        rows = candidates.where(F.size("rest") > 0).join(
-            maybe_broadcast(counted.select("group", "prefix"), n_level, 24 + 8 * size),
-            ["group", "prefix"],
-            "left_semi",
+        # Only frequent prefixes go on, and only with items that are frequent after them.
+        following = counted.groupBy("group", "prefix").agg(F.collect_set("code").alias("next"))
+        kept = rows.join(maybe_broadcast(following, n_level, 24 + 8 * size), ["group", "prefix"]).select(
+            "group", "prefix", F.array_intersect("rest", "next").alias("rest"), "weight"
+        )
+        extended = materialize(
+            _extend(kept).where(F.size("rest") > 0).groupBy("group", "prefix", "rest").agg(F.sum("weight").alias("weight")),
+            f"rows-{size}",
         )
-    remove_materialized(previous)
+        remove_materialized(rows)
+        rows = extended
+    remove_materialized(rows)
 
     result = levels[0]
     for level in levels[1:]:

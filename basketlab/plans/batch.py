@@ -268,7 +268,7 @@ def brand_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Orders as baskets of brand numbers: ``basket_id, items``."""
     lineitem = T.read_table(spark, folder, "lineitem").select("l_orderkey", "l_partkey")
     part = T.read_table(spark, folder, "part").select(
-        "p_partkey", F.regexp_extract("p_brand", r"Brand#(\d+)", 1).cast("int").alias("item")
+        "p_partkey", F.regexp_extract("p_brand", r"Brand#(\d+)", 1).try_cast("int").alias("item")
     )
     joined = lineitem.join(part, lineitem.l_partkey == part.p_partkey).where(F.col("item").isNotNull())
     return joined.groupBy(F.col("l_orderkey").alias("basket_id")).agg(item_set(F.collect_set("item")).alias("items"))

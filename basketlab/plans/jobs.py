@@ -165,6 +165,8 @@ def export_rules_job(spark: SparkSession, lines: DataFrame, dst: str, quarantine
 
     Malformed lines are written to ``quarantine`` with their reason.
     """
+    if path_exists(spark, dst):
+        raise FileExistsError(f"output path already exists: {dst}")
     M.check_support(min_support)
     distinct = materialize(B.with_parse(B.distinct_lines(lines.select("line_id", "line"))), "lines")
     distinct.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode(
@@ -173,7 +175,7 @@ def export_rules_job(spark: SparkSession, lines: DataFrame, dst: str, quarantine
     baskets = distinct.where(F.col("reason").isNull()).select(value_set(F.col("tokens")).alias("items"))
     weighted = materialize(B.compact(baskets), "compacted")
     n = M.total_weight(weighted)
-    itemsets = materialize(M.mine_weighted(weighted, M.min_count_for(min_support, n)), "itemsets")
+    itemsets = materialize(M.mine_weighted(weighted, M.min_count_for(min_support, n), materialized=True), "itemsets")
     rules = R.rules_above(R.all_rules(itemsets), min_confidence).select(
         "antecedent", "consequent", "confidence", (F.col("n_rule") / F.lit(float(max(n, 1)))).alias("support")
     )
@@ -261,6 +263,13 @@ def ingest_query_lines(spark: SparkSession, lines: DataFrame, table: str, quaran
 # ---------------------------------------------------------------- weighted store
 
 
+def _store_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A store or quarantine table, which may hold no files yet."""
+    return spark.read.schema(
+        "row_id bigint, items array<int>, weight bigint, loaded_at timestamp_ntz, batch_id bigint"
+    ).parquet(path)
+
+
 def merge_store_loads(spark: SparkSession, loads: DataFrame, store: str, quarantine: str) -> None:
     """Merge store batch loads into ``store``; a later load replaces a batch.
 
@@ -272,8 +281,8 @@ def merge_store_loads(spark: SparkSession, loads: DataFrame, store: str, quarant
     cols = ["row_id", "batch_id", "items", "weight", "loaded_at"]
     incoming = loads.select(*cols)
     if path_exists(spark, store):
-        stored = spark.read.parquet(store).select(*cols)
-        held = spark.read.parquet(quarantine).select(*cols) if path_exists(spark, quarantine) else None
+        stored = _store_rows(spark, store).select(*cols)
+        held = _store_rows(spark, quarantine).select(*cols) if path_exists(spark, quarantine) else None
         touched = incoming.select("batch_id").distinct()
         previous = stored.join(touched, "batch_id", "left_semi")
         if held is not None:
@@ -292,7 +301,7 @@ def merge_store_loads(spark: SparkSession, loads: DataFrame, store: str, quarant
             continue
         present = staged.where(keep).select("batch_id").distinct()
         stale = (
-            spark.read.parquet(path)
+            _store_rows(spark, path)
             .join(staged.select("batch_id").distinct(), "batch_id", "left_semi")
             .join(present, "batch_id", "left_anti")
             .select("batch_id")
@@ -313,7 +322,7 @@ def _drop_partition(spark: SparkSession, path: str, batch_id: int) -> None:
 
 def weighted_store_table(spark: SparkSession, store: str) -> DataFrame:
     """The compacted view of the store: ``items, weight, n_rows``."""
-    rows = spark.read.parquet(store).select(item_set(F.col("items")).alias("items"), "weight")
+    rows = _store_rows(spark, store).select(item_set(F.col("items")).alias("items"), "weight")
     return rows.groupBy("items").agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("n_rows"))
 
 
