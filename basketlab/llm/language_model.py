@@ -36,7 +36,7 @@ WIDTH = 24
 NOISE = 48
 BATCH = 2048
 RATE = 0.1
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_400_000
 # No word is white space, so a line end can stand for the end of a text.
 _END_WORD = b"\n"
 _BLOCK = ("block bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, words binary, "
@@ -61,8 +61,9 @@ def initial_parameters(shares: np.ndarray) -> Parameters:
 
 def contexts(classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The classes one and two places before each word; ends stand before a text."""
-    near = np.concatenate([[END], classes[:-1]])
-    far = np.concatenate([[END], near[:-1]])
+    end = np.array([END], classes.dtype)
+    near = np.concatenate([end, classes[:-1]])
+    far = np.concatenate([end, near[:-1]])
     far[np.cumsum(lengths) - lengths] = END
     return near, far
 
@@ -81,7 +82,7 @@ def train(model: Parameters, squares: list[np.ndarray], near: np.ndarray, far: n
     order = draw.permutation(len(word))
     for at in range(0, len(word), BATCH):
         part = order[at : at + BATCH]
-        a, b, w = near[part], far[part], word[part]
+        a, b, w = near[part].astype("i8"), far[part].astype("i8"), word[part].astype("i8")
         query = (context @ first)[a] + (context @ second)[b]
         noise = draw.choice(CLASSES, NOISE, p=shares)  # shared by the batch
         true = 1 / (1 + np.exp((query * target[w]).sum(1) + bias[w] - offset[w]))
@@ -167,11 +168,11 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def word_classes(row: dict, frequent: dict[int, int]) -> np.ndarray:
     """The class of each word in a block's list."""
-    classes = np.frombuffer(row["endings"], "u1").astype("i8") + END + 1
+    classes = np.frombuffer(row["endings"], "u1") + np.uint8(END + 1)
     keys, own = np.array(sorted(frequent.items()), "i8").reshape(-1, 2).T
     hashes = np.frombuffer(row["hashes"], "i8")
     at = np.searchsorted(keys, hashes).clip(max=len(keys) - 1)
-    return np.where(keys[at] == hashes, own[at], classes)
+    return np.where(keys[at] == hashes, own[at], classes).astype("u1")
 
 
 def _trained(batches: Iterator[pa.RecordBatch], frequent: dict[int, int], shares: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -219,7 +220,7 @@ def _scored(block: pa.Table, counts: pa.Table, frequent: dict[int, int], totals:
         classes = word_classes(row, frequent)[words]
         near, far = contexts(classes, lengths)
         within = np.log10(totals[:, 0] + 0.5 * (totals[:, 1] + 1))
-        score = plain + per_text(log_probabilities(stored)[near * CLASSES + far, classes].astype("f8") - within[classes])
+        score = plain + per_text(log_probabilities(stored)[near.astype("i4") * CLASSES + far, classes].astype("f8") - within[classes])
     return pa.table({
         "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()),
         "n_tokens": lengths, "n_known": per_text((known > 0)[words].astype("i8")),
