@@ -1,10 +1,10 @@
 """Removing passages that occur earlier in the corpus, byte by byte.
 
-Equal strings of ``length`` bytes share an anchor: the 16 bytes in them with
+Equal strings of ``length`` bytes share an anchor: the 32 bytes in them with
 the smallest hash.  A string can only repeat if its anchor does, so anchors are
 counted first, and only the bytes around repeated anchors go on.  All strings
-with one anchor meet in one shard, where a suffix array brings equal strings
-together.  Each string but the earliest of its kind is removed.
+with one anchor meet in one shard.  Where the bytes around an anchor differ, a
+suffix array brings equal strings together.  Each string but the earliest of its kind is removed.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from basketlab.llm.common import documents, whole_text
 from basketlab.llm.suffix_array import repeats_before, suffix_array
-from basketlab.session import materialize
 
-GRAM = 16
+GRAM = 32
 # Size of the filter of repeated anchors, 32 MB whatever the corpus.  The
 # fuller it is, the more single anchors pass it; none is ever lost.
 FILTER_BITS = 1 << 28
@@ -45,9 +44,11 @@ def anchors(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     for k in range(8):
         part = eights[k::8]
         part[:] = np.frombuffer(raw, "<u8", len(part), k)
-    hashes = eights[: len(text) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15)
-    hashes ^= hashes >> np.uint64(32)
-    hashes += eights[GRAM - 8 :][: len(hashes)]
+    hashes = eights[: len(text) - GRAM + 1].copy()
+    for k in range(8, GRAM, 8):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+        hashes += eights[k:][: len(hashes)]
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0x94D049BB133111EB)
@@ -105,7 +106,7 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(65 - FILTER_BITS.bit_length())).astype("i8")
 
 
-def _segments(batches: Iterator[pa.RecordBatch], length: int, shards: int, repeated: Broadcast) -> Iterator[pa.RecordBatch]:
+def _segments(batches: Iterator[pa.RecordBatch], length: int, repeated: Broadcast) -> Iterator[pa.RecordBatch]:
     """The bytes around repeated anchors; of equal ones in a chunk, the first goes on and the others are marked."""
     bits = np.frombuffer(repeated.value, "u1")
     for ids, text, ends in _chunks(batches):
@@ -122,15 +123,27 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int, shards: int, repea
             again = earliest != k and (ids[earliest] != ids[k] or start[earliest] != start[k])
             kept.append(None if again else raw[a:b])
         yield pa.RecordBatch.from_arrays(
-            [pa.array((hashes[order] % np.uint64(shards)).astype("i4")), pa.array(ids[order]), pa.array(start[order]),
+            [pa.array(hashes[order].view("i8")), pa.array(ids[order]), pa.array(start[order]),
              pa.array((last - first)[order] + start[order] + length), pa.array(kept, pa.binary())],
-            names=["shard", "id", "start", "stop", "bytes"],
+            names=["anchor", "id", "start", "stop", "bytes"],
         )
 
 
 def _repeats_in_shard(group: pa.Table, length: int) -> pa.Table:
     """The strings of a shard that start earlier in another place, as ranges of bytes."""
-    group = group.sort_by([("id", "ascending"), ("start", "ascending")])
+    marked = group.filter(group["bytes"].is_null()).select(["id", "start", "stop"])
+    group = group.filter(group["bytes"].is_valid()).sort_by([("id", "ascending"), ("start", "ascending")])
+    place = np.stack([group["id"].to_numpy(), group["start"].to_numpy()], 1)
+    _, first, same = np.unique(group["bytes"].combine_chunks().dictionary_encode().indices, return_index=True, return_inverse=True)
+    # Bytes that came before as a whole need no further look, nor do anchors that are left alone.
+    copies = np.flatnonzero((place != place[first[same]]).any(1))
+    _, kind, n = np.unique(group["anchor"].to_numpy()[np.sort(first)], return_inverse=True, return_counts=True)
+    whole = group.take(copies).select(["id", "start", "stop"])
+    varied = group.take(np.sort(first)[n[kind] > 1])
+    return pa.concat_tables([marked, whole, *([_repeats_in_text(varied, length)] if len(varied) else [])])
+
+
+def _repeats_in_text(group: pa.Table, length: int) -> pa.Table:
     ids, starts, parts = group["id"].to_numpy(), group["start"].to_numpy(), group["bytes"].to_pylist()
     sizes = np.array([len(p) for p in parts]) + 1
     text = np.frombuffer(b"".join([p + b"\xff" for p in parts]), "u1")  # 255 never occurs in UTF-8
@@ -200,13 +213,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100, doc_id: str = "do
     repeated = spark.sparkContext.broadcast(bytes(bits))
     n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = n_bytes // SHARD + 1
-    segments = materialize(
-        rows.mapInArrow(lambda batches: _segments(batches, length, shards, repeated),
-                        "shard int, id bigint, start bigint, stop bigint, bytes binary"),
-        "segments",
-    )
-    ranges = segments.where("bytes IS NULL").select("id", "start", "stop").union(
-        segments.where("bytes IS NOT NULL").select("shard", "id", "start", "bytes").groupBy("shard")
+    ranges = (
+        rows.mapInArrow(lambda batches: _segments(batches, length, repeated),
+                        "anchor bigint, id bigint, start bigint, stop bigint, bytes binary")
+        .groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
         .applyInArrow(lambda group: _repeats_in_shard(group, length), "id bigint, start bigint, stop bigint")
     )
     group = F.pmod(F.xxhash64("id"), F.lit(n_docs // GROUP_DOCS + 1)).alias("group")

@@ -48,7 +48,7 @@ def _induce(text: np.ndarray, is_s: np.ndarray, lms: np.ndarray, starts: np.ndar
     order = np.full(n, -1, "i4")
     letters = text[lms]  # ascending: each bucket's LMS suffixes go to its end
     sizes = np.bincount(letters, minlength=len(starts) - 1)
-    order[starts[letters + 1] - (np.cumsum(sizes)[letters] - np.arange(len(lms)))] = lms
+    order[starts[1:][letters] - (np.cumsum(sizes)[letters] - np.arange(len(lms)))] = lms
     _sweep(order, text, ~is_s, starts[:-1].copy())
     order[is_s[order] & (order >= 0)] = -1
     order[0] = n - 1
@@ -66,6 +66,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if n == 1:
         return np.zeros(1, "i4")
     starts = np.concatenate([[0], np.cumsum(np.bincount(text))])
+    if len(starts) < 1 << 16:
+        text = text.astype("u2")  # numpy sorts short integers by radix
     # A suffix in a run of equal letters has the type of the run's last one.
     rises = np.append(text[:-1] < text[1:], True)
     ends = np.flatnonzero(np.append(text[:-1] != text[1:], True))
