@@ -4,7 +4,7 @@ Boilerplate is found across documents.  A line that many documents of one host
 hold, and that are otherwise unlike each other, is taken off; a document that
 loses most of its words with such lines is rejected.  Copies and near copies
 of one text do not make its lines boilerplate: documents are told apart by
-their longest words, which copies share.
+the longest words on their other lines, which copies share.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from heapq import nlargest
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ MAX_UNLIKE = 20
 MIN_LEFT = 0.5
 
 _MEASURED = ("doc_id bigint, host string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-             "n_repeat_words bigint, likeness bigint, lines array<bigint>, line_words array<bigint>")
+             "n_repeat_words bigint, lines array<bigint>, line_words array<bigint>, likeness array<bigint>")
 _SPACE = WHITE_SPACE.encode()
 
 
@@ -54,26 +55,32 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def measure(text: str) -> tuple:
-    """The figures of one text, a hash of its longest words, and the words on each distinct line by the line's hash."""
+    """The figures of one text and, for each distinct line, its hash, its words and a hash of the longest words elsewhere."""
     raw = text.encode()
     words = raw.split()
-    lines, seen, repeated, by_line = raw.split(b"\n"), set(), 0, Counter()
-    for line in lines:
-        if n := len(line.split()):
+    seen, repeated, by_line, longest = set(), 0, Counter(), []
+    for line in raw.split(b"\n"):
+        if on_line := line.split():
             repeated += line in seen
             seen.add(line)
-            by_line[_signed(xxh64_intdigest(line.strip(_SPACE).lower()))] += n
-    likeness = _signed(xxh64_intdigest(b" ".join(nlargest(3, words, key=len))))
+            key = _signed(xxh64_intdigest(line.strip(_SPACE).lower()))
+            if key not in by_line:
+                longest += [(-len(word), word, key) for word in nlargest(3, on_line, key=len)]
+            by_line[key] += len(on_line)
+    longest.sort()
+    likeness = [
+        _signed(xxh64_intdigest(b" ".join(islice((word for _, word, own in longest if own != key), 3)))) for key in by_line
+    ]
     spaces = len(raw) - len(raw.translate(None, _SPACE))
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
-    return (len(words), len(text) - spaces, symbols, repeated, repeated_words(words), likeness,
-            list(by_line), list(by_line.values()))
+    return (len(words), len(text) - spaces, symbols, repeated, repeated_words(words),
+            list(by_line), list(by_line.values()), likeness)
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] * 2
-    names = ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "likeness",
-             "lines", "line_words"]
+    kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 3
+    names = ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines",
+             "line_words", "likeness"]
     for batch in batches:
         columns = list(zip(*map(measure, batch[2].to_pylist()), strict=True)) or [[]] * len(kinds)
         yield pa.RecordBatch.from_arrays(
@@ -97,8 +104,8 @@ def judge_documents(docs: DataFrame, max_unlike: int = MAX_UNLIKE, min_left: flo
         .withColumn("_row", F.monotonically_increasing_id()),
         "measured",
     )
-    lines = measured.select("_row", "host", "likeness", F.explode(F.arrays_zip("lines", "line_words")).alias("_l")).select(
-        "_row", "likeness", F.xxhash64("host", F.col("host").isNull(), "_l.lines").alias("_line"), F.col("_l.line_words").alias("_words")
+    lines = measured.select("_row", "host", F.explode(F.arrays_zip("lines", "line_words", "likeness")).alias("_l")).select(
+        "_row", F.col("_l.likeness").alias("likeness"), F.xxhash64("host", F.col("host").isNull(), "_l.lines").alias("_line"), F.col("_l.line_words").alias("_words")
     )
     unlike = lines.groupBy("_line", "likeness").agg(F.count(F.lit(1)).alias("_docs"))
     boilerplate = (
