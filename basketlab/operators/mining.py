@@ -89,8 +89,6 @@ def rank_items(freq_items: DataFrame, n_items: int | None = None) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-
-
 def _decode(code: Column) -> Column:
     return (code % F.lit(_SHIFT) - F.lit(_BIAS)).cast("int")
 
@@ -120,8 +118,6 @@ def order_itemsets(itemsets: DataFrame, item_freq: DataFrame) -> DataFrame:
     return grouped.select(F.transform("o", lambda x: x["item"]).alias("ordered"), "items", "freq")
 
 
-
-
 def _encode(weighted: DataFrame, keep: DataFrame | None, ranked: DataFrame, n_ranked: int) -> DataFrame:
     """Weighted baskets as ``group, codes, weight`` with codes of kept items only.
 
