@@ -9,6 +9,7 @@ suffix array brings equal strings together.  Each string but the earliest of its
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,20 +27,20 @@ GRAM = 32
 FILTER_BITS = 1 << 28
 # Bytes looked at together, in a shard, and documents in a group, about.
 CHUNK = 1 << 21
-SHARD = 1 << 20
+SHARD = 1 << 24
 GROUP_DOCS = 4000
 _NO_ID = -(1 << 63)
 
 
-def anchors(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with one anchor in texts laid end to end.
 
     ``ends`` has the end of each text.  Returns the first and the last start of
-    the strings in each run, and the hash of the anchor.
+    the strings in each run, the hash of the anchor and its place.
     """
     n = len(text) - length + 1
     if n <= 0:
-        return np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "u8")
+        return np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "u8"), np.zeros(0, "i8")
     raw, eights = np.append(text, np.zeros(8, "u1")).tobytes(), np.empty(len(text), "u8")
     for k in range(8):
         part = eights[k::8]
@@ -66,7 +67,7 @@ def anchors(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     new = np.append(True, (place[1:] != place[:-1]) | ~whole[:-1]) & whole
     first = np.flatnonzero(new)
     last = np.flatnonzero(np.append((place[1:] != place[:-1]) | ~whole[1:], True) & whole)
-    return first, last, hashes[place[first]]
+    return first, last, hashes[place[first]], place[first]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -110,10 +111,10 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int, repeated: Broadcas
     """The bytes around repeated anchors; of equal ones in a chunk, the first goes on and the others are marked."""
     bits = np.frombuffer(repeated.value, "u1")
     for ids, text, ends in _chunks(batches):
-        first, last, hashes = anchors(text, ends, length)
+        first, last, hashes, place = anchors(text, ends, length)
         slots = _slots(hashes)
         again = np.flatnonzero(bits[slots >> 3] >> (7 - (slots & 7)).astype("u1") & 1)
-        first, last, hashes = first[again], last[again], hashes[again]
+        first, last, hashes, place = first[again], last[again], hashes[again], place[again]
         owner = np.searchsorted(ends, first, "right")
         start = first - np.append(0, ends)[owner]
         ids, raw = ids[owner], text.tobytes()
@@ -124,8 +125,9 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int, repeated: Broadcas
             kept.append(None if again else raw[a:b])
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashes[order].view("i8")), pa.array(ids[order]), pa.array(start[order]),
-             pa.array((last - first)[order] + start[order] + length), pa.array(kept, pa.binary())],
-            names=["anchor", "id", "start", "stop", "bytes"],
+             pa.array((last - first)[order] + start[order] + length), pa.array((place - first)[order].astype("i4")),
+             pa.array(kept, pa.binary())],
+            names=["anchor", "id", "start", "stop", "at", "bytes"],
         )
 
 
@@ -139,10 +141,25 @@ def _repeats_in_shard(group: pa.Table, length: int) -> pa.Table:
     copies = np.flatnonzero((place != place[first[same]]).any(1))
     _, kind, n = np.unique(group["anchor"].to_numpy()[np.sort(first)], return_inverse=True, return_counts=True)
     whole = group.take(copies).select(["id", "start", "stop"])
-    varied = group.take(np.sort(first)[n[kind] > 1])
+    varied = _alike_beside_anchor(group.take(np.sort(first)[n[kind] > 1]), length)
     return pa.concat_tables([marked, whole, *([_repeats_in_text(varied, length)] if len(varied) else [])])
 
 
+def _alike_beside_anchor(group: pa.Table, length: int) -> pa.Table:
+    """Leave out bytes that share no string with others.
+
+    A shared string reaches over at least half of its bytes besides the anchor
+    on one side of it, so that side and the anchor must occur again.
+    """
+    half, sides = (length - GRAM + 1) // 2, []
+    for at, part in zip(group["at"].to_pylist(), group["bytes"].to_pylist(), strict=True):
+        before = part[at - half : at + GRAM] if at >= half else b""
+        after = part[at : at + GRAM + half]
+        sides.append(((0, before), (1, after if len(after) == GRAM + half else b"")))
+    seen = Counter(side for pair in sides for side in pair if side[1])
+    return group.filter(pa.array([max(seen[a], seen[b]) > 1 for a, b in sides], pa.bool_()))
+
+
 def _repeats_in_text(group: pa.Table, length: int) -> pa.Table:
     ids, starts, parts = group["id"].to_numpy(), group["start"].to_numpy(), group["bytes"].to_pylist()
     sizes = np.array([len(p) for p in parts]) + 1
@@ -213,10 +230,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100, doc_id: str = "do
     repeated = spark.sparkContext.broadcast(bytes(bits))
     n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = n_bytes // SHARD + 1
+    # Marked bytes are settled, so they need not meet: a passage with many copies is spread.
+    shard = F.when(F.col("bytes").isNull(), F.xxhash64("id", "start")).otherwise(F.col("anchor"))
     ranges = (
         rows.mapInArrow(lambda batches: _segments(batches, length, repeated),
-                        "anchor bigint, id bigint, start bigint, stop bigint, bytes binary")
-        .groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
+                        "anchor bigint, id bigint, start bigint, stop bigint, at int, bytes binary")
+        .groupBy(F.pmod(shard, F.lit(shards)).alias("shard"))
         .applyInArrow(lambda group: _repeats_in_shard(group, length), "id bigint, start bigint, stop bigint")
     )
     group = F.pmod(F.xxhash64("id"), F.lit(n_docs // GROUP_DOCS + 1)).alias("group")
