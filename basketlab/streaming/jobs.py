@@ -40,16 +40,15 @@ BASKETS_SCHEMA = "basket_id bigint, items array<int>, received_at timestamp_ntz"
 QUARANTINE_SCHEMA = "line_id bigint, line string, reason string"
 ITEM_COUNTS_SCHEMA = "item int, n_baskets bigint, n_occurrences bigint"
 COMPACTED_SCHEMA = "items array<int>, weight bigint"
-ITEMSETS_SCHEMA = "items array<int>, freq bigint"
 ANSWERS_SCHEMA = "line_id bigint, item int, confidence double, parsed boolean"
 TOP_ITEMS_SCHEMA = "item int, est_baskets bigint"
-DAILY_SCHEMA = (
-    "day date, n_lines bigint, n_copies bigint, n_malformed bigint, n_items bigint, n_files bigint"
-)
+
+# Files taken in one micro-batch; each batch adds one small folder to a job's table.
+FILES_PER_BATCH = 100
 
 
 def line_stream(spark: SparkSession, landing: str, schema: str = BASKET_LINES_SCHEMA,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Lines from a landing folder, ``files_per_batch`` files per micro-batch."""
     if spark.conf.get(_STATE_STORE, None) in (None, ""):
         spark.conf.set(_STATE_STORE, _ROCKSDB)
@@ -60,7 +59,7 @@ def line_stream(spark: SparkSession, landing: str, schema: str = BASKET_LINES_SC
     )
 
 
-def distinct_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def distinct_line_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Basket lines with later copies of a ``line_id`` dropped, parsed.
 
     Adds ``reason`` (NULL when the line parses) and ``tokens``.
@@ -100,7 +99,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
 
 
 def ingest_baskets(spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append parsed baskets to ``table`` and malformed lines to ``quarantine``.
 
     Returns the basket table: ``basket_id, items, received_at``, one row per
@@ -123,20 +122,23 @@ def ingest_baskets(spark: SparkSession, landing: str, table: str, quarantine: st
 # ---------------------------------------------------------------- running counts
 
 
+def _summed(counts: DataFrame, keys: list[str], counters: list[str]) -> DataFrame:
+    return counts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in counters])
+
+
 def _merge_counts(previous: DataFrame, delta: DataFrame, keys: list[str], counters: list[str]) -> DataFrame:
     """Add ``delta``'s counters to ``previous`` key by key (partial sums before the shuffle)."""
-    union = previous.select(*keys, *counters).unionByName(delta.select(*keys, *counters))
-    return union.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in counters])
+    return _summed(previous.select(*keys, *counters).unionByName(delta.select(*keys, *counters)), keys, counters)
 
 
 def item_counts(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running ``item, n_baskets, n_occurrences`` over the parsed lines.
 
     ``n_baskets`` counts lines holding the item, ``n_occurrences`` its tokens,
-    repeats included.
+    repeats included.  ``store`` has the counts of each batch; they are summed
+    when read.
     """
-    table = VersionedTable(spark, store, ITEM_COUNTS_SCHEMA)
     stream = distinct_line_stream(spark, landing, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -145,55 +147,38 @@ def item_counts(spark: SparkSession, landing: str, store: str, checkpoint: str,
         delta = per_line.groupBy("item").agg(
             F.count(F.lit(1)).alias("n_baskets"), F.sum("n").alias("n_occurrences")
         )
-        table.write(_merge_counts(table.before(batch_id), delta, ["item"], ["n_baskets", "n_occurrences"]),
-                    batch_id)
+        append_batch(delta, store, batch_id)
 
     _start(stream, handle, checkpoint, "item_counts")
-    return table.current()
-
-
-def _compacted_delta(batch: DataFrame) -> DataFrame:
-    good = batch.where(F.col("reason").isNull()).select(value_set(F.col("tokens")).alias("items"))
-    return B.compact(good)
+    return _summed(read_batches(spark, store, ITEM_COUNTS_SCHEMA), ["item"], ["n_baskets", "n_occurrences"])
 
 
 def compact_baskets(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
-    """The weighted table of distinct baskets, upserted after every batch."""
-    table = VersionedTable(spark, store, COMPACTED_SCHEMA)
+                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The weighted table of distinct baskets, from the compacted baskets of each batch in ``store``."""
     stream = distinct_line_stream(spark, landing, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = _merge_counts(table.before(batch_id), _compacted_delta(batch), ["items"], ["weight"])
-        table.write(merged, batch_id)
+        good = batch.where(F.col("reason").isNull()).select(value_set(F.col("tokens")).alias("items"))
+        append_batch(B.compact(good), store, batch_id)
 
     _start(stream, handle, checkpoint, "compact_baskets")
-    return table.current()
+    return _summed(read_batches(spark, store, COMPACTED_SCHEMA), ["items"], ["weight"])
 
 
 def frequent_itemsets(spark: SparkSession, landing: str, state: str, checkpoint: str,
-                      min_support: float = 0.01, files_per_batch: int = 1) -> DataFrame:
-    """Frequent itemsets of every line received so far, refreshed after each batch.
+                      min_support: float = 0.01, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Frequent itemsets of every line received so far, mined anew once per call.
 
-    Each batch upserts the compacted baskets (``<state>/compacted``), then
-    mines them against ``ceil(min_support * N)`` for the lines so far and
-    replaces the itemset table (``<state>/itemsets``).
+    What has landed is added to the compacted baskets (``<state>/compacted``);
+    these are then mined against ``ceil(min_support * N)`` for the lines so far.
+    Call it as often as the itemsets should be refreshed.
     """
     M.check_support(min_support)
-    compacted = VersionedTable(spark, f"{state}/compacted", COMPACTED_SCHEMA)
-    itemsets = VersionedTable(spark, f"{state}/itemsets", ITEMSETS_SCHEMA)
-    stream = distinct_line_stream(spark, landing, files_per_batch)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = _merge_counts(compacted.before(batch_id), _compacted_delta(batch), ["items"], ["weight"])
-        compacted.write(merged, batch_id)
-        weighted = spark.read.schema(COMPACTED_SCHEMA).parquet(compacted.path(batch_id))
-        n = M.total_weight(weighted)
-        found = M.mine_weighted(weighted, M.min_count_for(min_support, n), materialized=True)
-        itemsets.write(found.select("items", "freq"), batch_id)
-
-    _start(stream, handle, checkpoint, "frequent_itemsets")
-    return itemsets.current()
+    compacted = compact_baskets(spark, landing, f"{state}/compacted", checkpoint, files_per_batch)
+    weighted = materialize(compacted, "stream-baskets")
+    found = M.mine_weighted(weighted, M.min_count_for(min_support, M.total_weight(weighted)), materialized=True)
+    return found.select("items", "freq")
 
 
 # ---------------------------------------------------------------- daily line statistics
@@ -204,95 +189,80 @@ def file_day(file_name: str = "file_name"):
     return F.to_date(F.split(F.col(file_name), "/")[1], "yyyy-MM-dd")
 
 
-def daily_line_stats(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
+def daily_line_stats(spark: SparkSession, landing: str, state: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per day of writing: lines, extra copies, malformed lines, items and files.
 
     Two queries share the landing folder.  One sees every delivered row and
-    keeps per-day row counts and the set of file names; the other sees each
+    keeps row counts per file; the other sees each
     line once and keeps per-day line, malformed-line and item counts.  The
     result joins the two, with ``n_copies`` as rows minus lines.
     """
-    rows = VersionedTable(spark, f"{state}/rows", "day date, n_rows bigint")
-    files = VersionedTable(spark, f"{state}/files", "day date, file_name string")
-    lines = VersionedTable(spark, f"{state}/lines", "day date, n_lines bigint, n_malformed bigint, n_items bigint")
-
     def handle_rows(batch: DataFrame, batch_id: int) -> None:
         dated = batch.select(file_day().alias("day"), "file_name")
-        delta = dated.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
-        rows.write(_merge_counts(rows.before(batch_id), delta, ["day"], ["n_rows"]), batch_id)
-        names = files.before(batch_id).unionByName(dated.select("day", "file_name")).distinct()
-        files.write(names, batch_id)
+        append_batch(dated.groupBy("day", "file_name").agg(F.count(F.lit(1)).alias("n_rows")), f"{state}/rows", batch_id)
 
     def handle_lines(batch: DataFrame, batch_id: int) -> None:
+        parsed = F.col("reason").isNull()
         per_line = batch.select(
             file_day().alias("day"),
-            F.col("reason").isNotNull().cast("bigint").alias("bad"),
-            F.coalesce(F.size(F.array_distinct("tokens")), F.lit(0)).cast("bigint").alias("n"),
-        ).select("day", "bad", F.when(F.col("bad") == 0, F.col("n")).otherwise(F.lit(0)).alias("n"))
+            (~parsed).cast("bigint").alias("bad"),
+            F.when(parsed, F.size(F.array_distinct("tokens"))).otherwise(0).alias("n"),
+        )
         delta = per_line.groupBy("day").agg(
             F.count(F.lit(1)).alias("n_lines"), F.sum("bad").alias("n_malformed"), F.sum("n").alias("n_items")
         )
-        lines.write(
-            _merge_counts(lines.before(batch_id), delta, ["day"], ["n_lines", "n_malformed", "n_items"]), batch_id
-        )
+        append_batch(delta, f"{state}/lines", batch_id)
 
     _start(line_stream(spark, landing, BASKET_LINES_SCHEMA, files_per_batch), handle_rows,
            f"{state}/checkpoint-rows", "daily_rows")
     _start(distinct_line_stream(spark, landing, files_per_batch), handle_lines,
            f"{state}/checkpoint-lines", "daily_lines")
-    n_files = files.current().groupBy("day").agg(F.count(F.lit(1)).alias("n_files"))
-    return (
-        lines.current()
-        .join(rows.current(), "day")
-        .join(n_files, "day")
-        .select(
-            "day",
-            "n_lines",
-            (F.col("n_rows") - F.col("n_lines")).alias("n_copies"),
-            "n_malformed",
-            "n_items",
-            "n_files",
-        )
+    files = _summed(read_batches(spark, f"{state}/rows", "day date, file_name string, n_rows bigint"),
+                    ["day", "file_name"], ["n_rows"])
+    rows = files.groupBy("day").agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files"))
+    lines = read_batches(spark, f"{state}/lines", "day date, n_lines bigint, n_malformed bigint, n_items bigint")
+    return _summed(lines, ["day"], ["n_lines", "n_malformed", "n_items"]).join(rows, "day").select(
+        "day", "n_lines", (F.col("n_rows") - F.col("n_lines")).alias("n_copies"), "n_malformed", "n_items", "n_files"
     )
 
 
 # ---------------------------------------------------------------- approximate top items
 
-# Counters kept by the top-item summary: an item's estimate is at most
-# N / (SUMMARY_COUNTERS + 1) below its true basket count.
+# The top-item summary is cut back when it holds more counters than this.
 SUMMARY_COUNTERS = 1000
+# An estimate may fall short of the true basket count by this share of all baskets.
+SUMMARY_ERROR = 0.001
 
 
-def merge_summary(summary: DataFrame, delta: DataFrame, counters: int = SUMMARY_COUNTERS) -> DataFrame:
-    """Merge exact batch counts into a Misra-Gries summary of at most ``counters`` items.
+def merge_summary(summary: DataFrame, delta: DataFrame, may_cut: int,
+                  counters: int = SUMMARY_COUNTERS) -> tuple[DataFrame, int]:
+    """Add exact batch counts to a summary and cut it back; returns it and what was cut.
 
-    Counts are added; when more than ``counters`` items remain, the
-    ``counters + 1``-th largest count is subtracted from all and items left
-    at zero or below are dropped (the mergeable form of Misra-Gries).
-    Estimates never exceed the true count and fall short of it by at most
-    the total subtracted, which is at most ``N / (counters + 1)``.
+    When more than ``counters`` items remain, the ``counters + 1``-th largest
+    count, but never more than ``may_cut``, is subtracted from all, and items
+    left at zero or below are dropped.  Estimates never exceed the true count
+    and fall short of it by at most the sum of all cuts.  If ``may_cut`` is too
+    small to make room, the summary keeps more counters for now.
     """
     merged = _merge_counts(summary, delta, ["item"], ["est_baskets"])
-    cut = merged.orderBy(F.desc("est_baskets")).select("est_baskets").limit(counters + 1).collect()
-    if len(cut) <= counters:
-        return merged
-    threshold = int(cut[-1]["est_baskets"])
-    return merged.select("item", (F.col("est_baskets") - F.lit(threshold)).alias("est_baskets")).where(
-        F.col("est_baskets") > 0
-    )
+    largest = merged.orderBy(F.desc("est_baskets")).select("est_baskets").limit(counters + 1)
+    held = largest.agg(F.count(F.lit(1)).alias("n"), F.min("est_baskets").alias("least")).first()
+    cut = min(int(held["least"]), may_cut) if held["n"] > counters else 0
+    lowered = merged.select("item", (F.col("est_baskets") - F.lit(cut)).alias("est_baskets"))
+    return lowered.where(F.col("est_baskets") > 0), cut
 
 
 def approx_top_items(spark: SparkSession, landing: str, state: str, min_share: float = 0.009,
-                     files_per_batch: int = 1) -> DataFrame:
-    """Items bought by at least ``min_share`` of the parsed lines, from a bounded summary.
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Items bought by at least ``min_share`` of the parsed lines, from a small summary.
 
-    The summary (``<state>/summary``) holds at most :data:`SUMMARY_COUNTERS`
-    items whatever the stream's length; the number of parsed lines is kept
-    exactly beside it.  Reported items have an estimate of at least
-    ``min_share * N``.
+    The number of parsed lines and the sum of all cuts are kept beside the
+    summary (``<state>/summary``).  The cuts never exceed :data:`SUMMARY_ERROR`
+    of the lines, however long the baskets are and in whatever order they
+    arrive.  Reported items have an estimate of at least ``min_share * N``.
     """
     summary = VersionedTable(spark, f"{state}/summary", TOP_ITEMS_SCHEMA)
-    totals = VersionedTable(spark, f"{state}/lines", "k int, n bigint")
+    totals = VersionedTable(spark, f"{state}/lines", "n bigint, cut bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(F.col("reason").isNull())
@@ -301,13 +271,14 @@ def approx_top_items(spark: SparkSession, landing: str, state: str, min_share: f
             .groupBy("item")
             .agg(F.count(F.lit(1)).alias("est_baskets"))
         )
-        n = good.select(F.lit(0).alias("k"), F.lit(1).cast("bigint").alias("n"))
-        totals.write(_merge_counts(totals.before(batch_id), n, ["k"], ["n"]), batch_id)
-        summary.write(merge_summary(summary.before(batch_id), delta), batch_id)
+        n, cut = totals.before(batch_id).first() or (0, 0)
+        n += good.count()
+        merged, more = merge_summary(summary.before(batch_id), delta, int(SUMMARY_ERROR * n) - cut)
+        summary.write(merged, batch_id)
+        totals.write(spark.createDataFrame([(n, cut + more)], totals.schema), batch_id)
 
     _start(distinct_line_stream(spark, landing, files_per_batch), handle, f"{state}/checkpoint", "top_items")
-    n_row = totals.current().first()
-    n = int(n_row["n"]) if n_row else 0
+    n, _ = totals.current().first() or (0, 0)
     return summary.current().where(F.col("est_baskets") >= F.lit(float(min_share) * n))
 
 
@@ -315,7 +286,7 @@ def approx_top_items(spark: SparkSession, landing: str, state: str, min_share: f
 
 
 def recommendations(spark: SparkSession, landing: str, rules: DataFrame, answers: str, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One answer per query line from a fixed rule table, exactly once.
 
     ``rules`` has ``antecedent, consequent, confidence``; it is cleaned and

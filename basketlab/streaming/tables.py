@@ -5,9 +5,10 @@ keyed by the batch id:
 
 * :func:`append_batch` writes a batch's rows to ``<root>/batch=<id>`` in
   overwrite mode, so a rerun replaces its own earlier attempt.  Reading the
-  root gives every batch once.
-* :class:`VersionedTable` keeps a table that each batch replaces, such as
-  running counts.  Batch ``n`` reads the newest complete version older than
+  root gives every batch once.  Running counts are kept as one such part per
+  batch and summed when read, so a batch never rewrites what came before.
+* :class:`VersionedTable` keeps a small table that each batch replaces,
+  such as a summary.  Batch ``n`` reads the newest complete version older than
   ``n``, combines it with the batch and writes version ``n``; a rerun of
   ``n`` recomputes the same version from the same input.  A version is
   complete when Spark's ``_SUCCESS`` marker is present.
@@ -34,7 +35,7 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(root).drop("batch")
+    return spark.read.schema(schema).parquet(root).drop("batch")
 
 
 class VersionedTable:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
+from collections import Counter
 
 import pandas as pd
 import pyarrow as pa
@@ -73,12 +75,29 @@ def test_top_items_summary_bounds(spark, scratch_dir):
     assert set(got) == {1, 10, 11, 12, 13, 14, 15, 16}
 
 
-def test_misra_gries_merge_bounds(spark):
+def test_summary_merge_cuts_the_smallest_counts(spark):
     summary = spark.createDataFrame([(1, 10), (2, 5), (3, 1)], "item int, est_baskets bigint")
     delta = spark.createDataFrame([(1, 2), (4, 4)], "item int, est_baskets bigint")
-    merged = {r["item"]: r["est_baskets"] for r in S.merge_summary(summary, delta, counters=2).collect()}
+    merged, cut = S.merge_summary(summary, delta, may_cut=9, counters=2)
     # Counts 12, 5, 4, 1: the third largest (4) is subtracted and zeros drop.
-    assert merged == {1: 8, 2: 1}
+    assert ({r["item"]: r["est_baskets"] for r in merged.collect()}, cut) == ({1: 8, 2: 1}, 4)
+    merged, cut = S.merge_summary(summary, delta, may_cut=1, counters=2)
+    assert ({r["item"]: r["est_baskets"] for r in merged.collect()}, cut) == ({1: 11, 2: 4, 4: 3}, 1)
+
+
+def test_top_items_stay_within_the_error_for_long_baskets(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(S, "SUMMARY_ERROR", 0.01)
+    draw = random.Random(3)
+    baskets = [[1] * (k % 3 == 0) + draw.sample(range(2, 6000), 60) for k in range(600)]
+    truth = Counter(item for basket in baskets for item in basket)
+    rows = [(k, " ".join(map(str, basket))) for k, basket in enumerate(baskets)]
+    for name, parts in (("up", (rows[:300], rows[300:])), ("down", (rows[300:], rows[:300]))):
+        landing = os.path.join(scratch_dir, name)
+        for k, part in enumerate(parts):
+            _land(landing, f"baskets/2026-01-0{k + 1}/a.dat", part, k)
+        got = S.approx_top_items(spark, landing, os.path.join(scratch_dir, f"{name}-state"), 0.001, files_per_batch=1)
+        estimates = {r["item"]: r["est_baskets"] for r in got.collect()}
+        assert all(truth[item] - 6 <= estimates.get(item, 0) <= truth[item] for item in truth)
 
 
 def test_versioned_table_rerun_replaces(spark, scratch_dir):
