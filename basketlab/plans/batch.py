@@ -8,14 +8,14 @@ the production constants (sample 2%, seed 810, support 0.092).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.parse import item_set
 from basketlab.operators import baskets as B
 from basketlab.operators import mining as M
 from basketlab.operators import rules as R
-from basketlab.operators.ranking import top_per_group
+from basketlab.operators.ranking import row_positions, top_per_group
 from basketlab.session import materialize
 from basketlab.sources import tables as T
 from basketlab.sources.text import parse_item_list, parse_itemset_lines
@@ -300,6 +300,28 @@ def itemsets_by_month(spark: SparkSession, folder: str, min_support: float = 0.0
     return found.select(F.date_from_unix_date(F.col("group").cast("int")).alias("month"), "items", "freq")
 
 
+def store_itemsets_by_batch(spark: SparkSession, folder: str, min_support: float = 0.02) -> DataFrame:
+    """What each store batch of receipts sells together, against the batch's own threshold.
+
+    Receipts without items are left out; baskets whose items are all unread
+    count as empty baskets.
+    """
+    M.check_support(min_support)
+    batch = ["store_id", "batch_id"]
+    receipts = T.read_table(spark, folder, "receipts").where(F.col("items").isNotNull())
+    baskets = materialize(
+        receipts.select(*batch, item_set(F.col("items")).alias("items"))
+        .groupBy(*batch, "items").agg(F.count(F.lit(1)).alias("weight")),
+        "store-baskets",
+    )
+    sizes = baskets.groupBy(*batch).agg(F.sum("weight").alias("n"))
+    groups = materialize(row_positions(sizes, [F.asc(c) for c in batch], "group"), "store-batches")
+    numbered = baskets.join(M.maybe_broadcast(groups, groups.count(), 40), batch).select("group", "items", "weight")
+    min_count = F.ceil(F.lit(float(min_support)) * F.col("n").cast("double")).cast("bigint")
+    found = M.mine_grouped(numbered, groups.select("group", min_count.alias("min_count")), materialized=False)
+    return found.join(groups, "group").select(*batch, "items", "freq", (F.col("freq") / F.col("n")).alias("share"))
+
+
 def itemset_monthly_support(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
     """Each frequent itemset's basket count and share in every month it occurs."""
     baskets = prepared_baskets(spark, folder, ["received_at"])
@@ -369,6 +391,24 @@ def rule_metrics(spark: SparkSession, folder: str, min_support: float = 0.01) ->
     return R.rule_metrics(materialize(itemsets, "itemsets"), n)
 
 
+def rules_by_lift(spark: SparkSession, folder: str, min_support: float = 0.01, min_lift: float = 10.0) -> DataFrame:
+    """Rules of at least ``min_lift``, highest first: what is worth promoting together.  Equal lifts share a rank."""
+    rules, itemsets, n = _mined_rules(spark, folder, min_support)
+    singles = itemsets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("consequent"), F.col("freq").alias("n_consequent")
+    )
+    whole = lambda count: count.cast("decimal(19,0)")  # products of counts stay exact
+    lift = (whole(F.col("n_rule")) * whole(F.lit(n))).cast("double") / (
+        whole(F.col("n_antecedent")) * whole(F.col("n_consequent"))
+    ).cast("double")
+    lifted = materialize(rules.join(singles, "consequent").withColumn("lift", lift).where(F.col("lift") >= min_lift), "lifts")
+    placed = row_positions(lifted, [F.desc("lift"), F.asc("antecedent"), F.asc("consequent")])
+    return placed.select(
+        (F.min("pos").over(Window.partitionBy("lift")) + 1).alias("rank"),
+        "antecedent", "consequent", (F.col("n_rule") / F.lit(float(n))).alias("support"), "lift",
+    )
+
+
 def top_rules_per_consequent(spark: SparkSession, folder: str, min_support: float = 0.01, k: int = 5) -> DataFrame:
     """The ``k`` most confident mined rules predicting each item."""
     rules, _, _ = _mined_rules(spark, folder, min_support)
@@ -390,6 +430,28 @@ def recommend(spark: SparkSession, folder: str, min_support: float = 0.01) -> Da
     return recs.withColumnRenamed("basket_id", "line_id")
 
 
+def recommend_with_fallback(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
+    """An item for every query line: by the best mined rule, or else the most popular item it lacks."""
+    rules, itemsets, _ = _mined_rules(spark, folder, min_support)
+    queries = materialize(query_baskets(spark, folder).select("basket_id", "items"), "queries")
+    by_rule = materialize(R.recommend(queries, rules, "basket_id", rules.count()), "by-rule")
+    ranked = materialize(
+        M.rank_items(itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")), "ranked"
+    )
+    open_baskets = queries.join(by_rule.where(F.col("item").isNull()), "basket_id", "left_semi")
+    # Ranks ascend without repeats, so those equal to their place are the popular items held without a gap.
+    lacking = B.encode_ranks(open_baskets, ranked).select(
+        "basket_id", F.size(F.filter("ranks", lambda rank, place: rank == place)).alias("rank")
+    )
+    popular = lacking.join(
+        M.maybe_broadcast(ranked.select("rank", F.col("item").alias("popular")), ranked.count(), 16), "rank"
+    )
+    source = F.when(F.col("item").isNotNull(), "rule").when(F.col("popular").isNotNull(), "popular")
+    return by_rule.join(popular, "basket_id", "left").select(
+        F.col("basket_id").alias("line_id"), F.coalesce("item", "popular").alias("item"), "confidence", source.alias("source")
+    )
+
+
 def match_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every (query line, supplied rule) pair where the rule applies."""
     rules = usable_given_rules(spark, folder, need_confidence=False)
