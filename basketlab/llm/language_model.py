@@ -122,13 +122,22 @@ def pack(model: Parameters) -> bytes:
     return b"".join(p.astype("f4").tobytes() for p in model)
 
 
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """Word numbers with their lowest bytes first, then the next ones, which compresses well."""
+    return numbers.astype("<i4").view("u1").reshape(-1, 4).T.tobytes()
+
+
+def unpacked_numbers(stored: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(stored, "u1").reshape(4, -1).T).view("<i4").ravel()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the words of each block of documents."""
     def block() -> pa.RecordBatch:
         listed = list(known)
         hashes = np.array([xxh3_64_intdigest(w) for w in listed], "u8")
         endings = np.array([xxh3_64_intdigest(w[-2:]) % ENDINGS for w in listed], "u1")
-        row = [ids, held, list(map(len, coded)), np.concatenate(coded).tobytes(), hashes.tobytes(), endings.tobytes()]
+        row = [ids, held, list(map(len, coded)), packed_numbers(np.concatenate(coded)), hashes.tobytes(), endings.tobytes()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=names)
 
     names = ["doc_ids", "held_out", "lengths", "words", "hashes", "endings"]
@@ -158,7 +167,7 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             hashes = np.frombuffer(row["hashes"], "i8")
-            counts = np.bincount(np.frombuffer(row["words"], "i4")[_training(row)], minlength=len(hashes))
+            counts = np.bincount(unpacked_numbers(row["words"])[_training(row)], minlength=len(hashes))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(hashes), row["block"])), pa.array(np.arange(len(hashes), dtype="i4")),
                  pa.array(hashes), pa.array(np.frombuffer(row["endings"], "u1").astype("i2")), pa.array(counts)],
@@ -180,7 +189,7 @@ def _trained(batches: Iterator[pa.RecordBatch], frequent: dict[int, int], shares
     squares = [np.full(p.shape, 1e-6, "f4") for p in model]
     for batch in batches:
         for row in batch.to_pylist():
-            classes, learn = word_classes(row, frequent)[np.frombuffer(row["words"], "i4")], _training(row)
+            classes, learn = word_classes(row, frequent)[unpacked_numbers(row["words"])], _training(row)
             near, far = contexts(classes, np.array(row["lengths"]))
             train(model, squares, near[learn], far[learn], classes[learn], shares, draw)
             seen += int(learn.sum())
@@ -205,10 +214,10 @@ def average_models(models: DataFrame) -> bytes | None:
     return bytes(row["model"]) if row else None
 
 
-def _scored(block: pa.Table, counts: pa.Table, frequent: dict[int, int], totals: np.ndarray, stored: bytes | None) -> pa.Table:
+def _scored(block: pa.Table, counts: pa.Table, totals: np.ndarray, stored: bytes | None) -> pa.Table:
     row = block.to_pylist()[0]
-    words, lengths = np.frombuffer(row["words"], "i4"), np.array(row["lengths"])
-    known = np.zeros(len(row["hashes"]) // 8, "i8")
+    words, lengths = unpacked_numbers(row["words"]), np.array(row["lengths"])
+    known = np.zeros(len(row["endings"]), "i8")
     known[counts["place"].to_numpy()] = counts["n"].to_numpy()
     starts = np.cumsum(lengths) - lengths
     per_text = lambda values: np.add.reduceat(values, starts)
@@ -217,7 +226,10 @@ def _scored(block: pa.Table, counts: pa.Table, frequent: dict[int, int], totals:
     score = plain - lengths * np.log10(n + 0.5 * (v + 1))
     base = score
     if stored:
-        classes = word_classes(row, frequent)[words]
+        of_word = np.frombuffer(row["endings"], "u1") + np.uint8(END + 1)
+        frequent = counts.filter(counts["own"].is_valid())
+        of_word[frequent["place"].to_numpy()] = frequent["own"].to_numpy()
+        classes = of_word[words]
         near, far = contexts(classes, lengths)
         within = np.log10(totals[:, 0] + 0.5 * (totals[:, 1] + 1))
         score = plain + per_text(log_probabilities(stored)[near.astype("i4") * CLASSES + far, classes].astype("f8") - within[classes])
@@ -263,9 +275,11 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shares = (totals[:, 0] + 1) / (totals[:, 0] + 1).sum()
     trained = blocks.mapInArrow(lambda batches: _trained(batches, frequent, shares), "seen bigint, model binary")
     stored = average_models(materialize(trained, "models"))
-    counts = lists.select("block", "place", "hash").join(vocabulary.select("hash", "n"), "hash").select("block", "place", "n")
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        lambda block, counts: _scored(block, counts, frequent, totals, stored),
+    # Every word with a class of its own is in the vocabulary, so blocks need no hashes from here on.
+    known = vocabulary.select("hash", "n").join(F.broadcast(own), "hash", "left")
+    counts = lists.select("block", "place", "hash").join(known, "hash").select("block", "place", "n", "own")
+    return blocks.drop("hashes").groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        lambda block, counts: _scored(block, counts, totals, stored),
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
 
