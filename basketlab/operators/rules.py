@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.parse import item_set
-from basketlab.operators.mining import maybe_broadcast
+from basketlab.operators.mining import BROADCAST_BYTES
 from basketlab.operators.ranking import top_per_group
 
 # Join key shared by every basket and every empty antecedent; it lies outside
@@ -88,14 +88,14 @@ def clean_rules(rules: DataFrame, need_confidence: bool = True) -> DataFrame:
     )
 
 
-def _exploded_baskets(baskets: DataFrame, id_col: str) -> DataFrame:
+def _exploded_baskets(baskets: DataFrame, id_col: str, salt: int) -> DataFrame:
     """One row per basket item, plus one marker row per basket; all columns kept."""
-    marker = F.lit(_EVERY_BASKET).cast("bigint") + F.pmod(F.xxhash64(F.col(id_col)), F.lit(MARKER_SALT))
+    marker = F.lit(_EVERY_BASKET).cast("bigint") + F.pmod(F.xxhash64(F.col(id_col)), F.lit(salt))
     keys = F.concat(F.transform("items", lambda x: x.cast("bigint")), F.array(marker))
     return baskets.select("*", F.explode(keys).alias("key"))
 
 
-def _keyed_antecedents(antecedents: DataFrame, baskets: DataFrame) -> DataFrame:
+def _keyed_antecedents(antecedents: DataFrame, baskets: DataFrame, salt: int) -> DataFrame:
     """Give each distinct antecedent its join key: its item held by fewest baskets.
 
     Antecedents holding an item that no basket holds can never match and are
@@ -115,7 +115,7 @@ def _keyed_antecedents(antecedents: DataFrame, baskets: DataFrame) -> DataFrame:
     )
     empty = (
         distinct.where(F.size("antecedent") == 0)
-        .select("antecedent", F.explode(F.sequence(F.lit(0), F.lit(MARKER_SALT - 1))).alias("salt"))
+        .select("antecedent", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("salt"))
         .select("antecedent", (F.lit(_EVERY_BASKET).cast("bigint") + F.col("salt")).alias("key"))
     )
     return keyed.unionByName(empty)
@@ -132,13 +132,14 @@ def match_antecedents(baskets: DataFrame, antecedents: DataFrame, id_col: str =
 
     ``baskets`` has ``id_col`` and ``items`` (sets); ``antecedents`` has
     ``antecedent`` plus any payload columns, which are carried along.
-    Returns ``id_col, items`` and the antecedent table's columns.
+    Returns ``id_col, items`` and the antecedent table's columns.  A table of
+    ``n_antecedents`` rows that is small enough is broadcast; it then needs no
+    copies of the empty antecedents.
     """
-    keyed = _keyed_antecedents(antecedents, baskets)
-    table = antecedents.join(keyed, "antecedent")
-    if n_antecedents is not None:
-        table = maybe_broadcast(table, n_antecedents, 256)
-    pairs = _exploded_baskets(baskets, id_col).join(table, "key")
+    small = n_antecedents is not None and n_antecedents * 256 <= BROADCAST_BYTES
+    salt = 1 if small else MARKER_SALT
+    table = antecedents.join(_keyed_antecedents(antecedents, baskets, salt), "antecedent")
+    pairs = _exploded_baskets(baskets, id_col, salt).join(F.broadcast(table) if small else table, "key")
     return pairs.where(holds(F.col("items"), F.col("antecedent"))).drop("key")
 
 
@@ -223,19 +224,22 @@ def match_rules(baskets: DataFrame, rules: DataFrame, id_col: str = "line_id",
 def rule_coverage(baskets: DataFrame, rules: DataFrame, n_rules: int | None = None) -> DataFrame:
     """Per rule: ``n_hold`` baskets hold its antecedent, ``n_apply`` of them lack its consequent.
 
+    ``baskets`` may carry a ``weight`` column, the number of baskets a row stands for.
     Empty antecedents are counted without pairing: every basket holds them,
     and those lacking the consequent are all baskets minus the consequent's
     basket count.
     """
+    if "weight" not in baskets.columns:
+        baskets = baskets.withColumn("weight", F.lit(1).cast("bigint"))
     nonempty = rules.where(F.size("antecedent") > 0)
     pairs = match_antecedents(baskets, nonempty.select("rule_id", "antecedent", "consequent"), "basket_id", n_rules)
     counted = pairs.groupBy("rule_id").agg(
-        F.count(F.lit(1)).alias("n_hold"),
-        F.count(F.when(~F.array_contains("items", F.col("consequent")), 1)).alias("n_apply"),
+        F.sum("weight").alias("n_hold"),
+        F.sum(F.when(~F.array_contains("items", F.col("consequent")), F.col("weight"))).alias("n_apply"),
     )
-    n_all = baskets.count()
-    held = baskets.select(F.explode("items").alias("consequent")).groupBy("consequent").agg(
-        F.count(F.lit(1)).alias("n_with")
+    n_all = baskets.agg(F.sum("weight")).first()[0] or 0
+    held = baskets.select(F.explode("items").alias("consequent"), "weight").groupBy("consequent").agg(
+        F.sum("weight").alias("n_with")
     )
     empty = (
         rules.where(F.size("antecedent") == 0)

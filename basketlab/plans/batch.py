@@ -334,7 +334,7 @@ def itemset_monthly_support(spark: SparkSession, folder: str, min_support: float
     )
     month_sizes = monthly.groupBy("month").agg(F.sum("weight").alias("n_month"))
     keyed = monthly.select(F.monotonically_increasing_id().alias("basket_id"), "month", "items", "weight")
-    pairs = R.match_antecedents(keyed, itemsets.select(F.col("items").alias("antecedent")))
+    pairs = R.match_antecedents(keyed, itemsets.select(F.col("items").alias("antecedent")), n_antecedents=itemsets.count())
     counted = pairs.groupBy(F.col("antecedent").alias("items"), "month").agg(F.sum("weight").alias("freq"))
     return counted.join(month_sizes, "month").select(
         "items", "month", "freq", (F.col("freq") / F.col("n_month")).alias("share")
@@ -456,28 +456,28 @@ def match_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every (query line, supplied rule) pair where the rule applies."""
     rules = usable_given_rules(spark, folder, need_confidence=False)
     queries = query_baskets(spark, folder)
-    return R.match_rules(queries, rules, "basket_id").withColumnRenamed("basket_id", "line_id")
+    return R.match_rules(queries, rules, "basket_id", rules.count()).withColumnRenamed("basket_id", "line_id")
 
 
 def recommend_top_k(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` best distinct items per query line from the supplied rules."""
     rules = usable_given_rules(spark, folder)
     queries = query_baskets(spark, folder)
-    return R.recommend_top_k(queries, rules, k, "basket_id").withColumnRenamed("basket_id", "line_id")
+    return R.recommend_top_k(queries, rules, k, "basket_id", rules.count()).withColumnRenamed("basket_id", "line_id")
 
 
 def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per supplied rule, query lines holding its antecedent and lines it applies to."""
     rules = usable_given_rules(spark, folder, need_confidence=False)
     queries = materialize(query_baskets(spark, folder).select("basket_id", "items"), "queries")
-    return R.rule_coverage(queries, rules)
+    return R.rule_coverage(queries, rules, rules.count())
 
 
 def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How often the top supplied-rule recommendation is the item added next."""
     rules = usable_given_rules(spark, folder)
     labeled = query_baskets(spark, folder, ["next_item"]).where(F.col("next_item").isNotNull())
-    recs = R.recommend(labeled.select("basket_id", "items"), rules, "basket_id")
+    recs = R.recommend(labeled.select("basket_id", "items"), rules, "basket_id", rules.count())
     return hit_rate(recs.join(labeled.select("basket_id", "next_item"), "basket_id"))
 
 

@@ -183,6 +183,68 @@ def export_rules_job(spark: SparkSession, lines: DataFrame, dst: str, quarantine
     return spark.read.parquet(dst)
 
 
+def basket_files_job(spark: SparkSession, training: str, queries: str, itemsets_dst: str, recommendations_dst: str,
+                     min_support: float = JOB_MIN_SUPPORT) -> DataFrame:
+    """From folders of basket files to itemset and recommendation files.
+
+    Mines every training line, then writes the frequent itemsets in string
+    order and one recommended item (or 0) per query line.  A malformed line in
+    either folder, or an output folder that exists, fails the job before
+    anything is written.  Returns the written lines as ``output, pos, line``.
+    """
+    M.check_support(min_support)
+    for dst in (itemsets_dst, recommendations_dst):
+        if path_exists(spark, dst):
+            raise FileExistsError(f"output path already exists: {dst}")
+    baskets = [
+        _parsed_or_fail(read_lines(spark, path), what).select(
+            F.col("line_id").alias("basket_id"), value_set(F.col("tokens")).alias("items")
+        )
+        for path, what in ((training, "training"), (queries, "query"))
+    ]
+    weighted = materialize(B.compact(baskets[0]), "compacted")
+    min_count = M.min_count_for(min_support, M.total_weight(weighted))
+    itemsets = materialize(M.mine_weighted(weighted, min_count, materialized=True), "itemsets")
+    rules = materialize(R.all_rules(itemsets), "rules")
+    recs = materialize(R.recommend(baskets[1], rules, "basket_id", rules.count()), "recs")
+    write_recommendations(recs, recommendations_dst, "basket_id")
+    written = read_lines(spark, recommendations_dst).select(F.col("line_id").alias("pos"), "line")
+    return (
+        _write_and_read_back(_rendered(itemsets, with_freq=False), itemsets_dst)
+        .select(F.lit("itemsets").alias("output"), "pos", "line")
+        .unionByName(written.select(F.lit("recommendations").alias("output"), "pos", "line"))
+    )
+
+
+def rescore_rules_job(spark: SparkSession, lines: DataFrame, rules: DataFrame, dst: str, quarantine: str) -> DataFrame:
+    """Give supplied rules the confidence that they have over all training lines, as a new table.
+
+    Rules with equal antecedent sets and consequents are one.  Rules without a
+    consequent, or with it in the antecedent, go to ``quarantine``.  Rules that
+    no basket supports stay, with counts of 0.
+    """
+    if path_exists(spark, dst):
+        raise FileExistsError(f"output path already exists: {dst}")
+    named = rules.withColumn("_set", item_set(F.coalesce("antecedent", F.array().cast("array<int>"))))
+    usable = F.col("consequent").isNotNull() & ~F.array_contains("_set", F.col("consequent"))
+    usable = F.coalesce(usable, F.lit(False))
+    named.where(~usable).drop("_set").write.mode("errorifexists").parquet(quarantine)
+    distinct = (
+        named.where(usable)
+        .groupBy(F.col("_set").alias("antecedent"), "consequent")
+        .agg(F.max("confidence").alias("given_confidence"))
+    )
+    numbered = materialize(distinct.withColumn("rule_id", F.monotonically_increasing_id()), "distinct-rules")
+    weighted = B.compact(B.training_baskets(lines)).withColumn("basket_id", F.monotonically_increasing_id())
+    counts = R.rule_coverage(materialize(weighted, "compacted"), numbered, numbered.count())
+    n_both = F.col("n_hold") - F.col("n_apply")
+    numbered.join(counts, "rule_id").select(
+        "antecedent", "consequent", "given_confidence", F.col("n_hold").alias("n_antecedent"), n_both.alias("n_both"),
+        F.when(F.col("n_hold") > 0, n_both / F.col("n_hold")).alias("confidence"),
+    ).write.mode("errorifexists").parquet(dst)
+    return spark.read.parquet(dst)
+
+
 def answer_check_job(spark: SparkSession, lines: DataFrame, saved: DataFrame,
                      fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED,
                      min_support: float = JOB_MIN_SUPPORT) -> DataFrame:
@@ -484,6 +546,12 @@ def run_recommend_given_rules_job(spark: SparkSession, folder: str) -> DataFrame
                                      scratch_path(spark, "given-recs"))
 
 
+def run_rescore_rules_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The supplied rules with their confidence over all training lines."""
+    return rescore_rules_job(spark, T.basket_lines(spark, folder), T.given_rules(spark, folder),
+                             scratch_path(spark, "rescored-rules"), scratch_path(spark, "quarantine"))
+
+
 def run_incremental_mine_job(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
     """Day-by-day mining in two runs (the second resumes the first)."""
     state = scratch_path(spark, "incremental")
