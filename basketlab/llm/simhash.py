@@ -80,7 +80,8 @@ def tile_links(own: np.ndarray, guests: np.ndarray, radius: int) -> np.ndarray:
         for others in (own[a:], guests):
             for b in range(0, len(others), BLOCK):
                 right = others[b : b + BLOCK]
-                near = np.bitwise_count(left[:, None] ^ right) <= radius
+                # bitwise_count takes the absolute value of signed numbers, which has other bits.
+                near = np.bitwise_count(left[:, None].view("u8") ^ right.view("u8")) <= radius
                 x, y = np.nonzero(near)
                 if others is not guests and b == 0:
                     x, y = x[x < y], y[x < y]

@@ -19,7 +19,7 @@ from basketlab.llm.packing import pack_documents, plan_sequences
 from basketlab.llm.passage_dedup import drop_repeated_passages
 from basketlab.llm.quality import judge_documents, repeated_words
 from basketlab.llm.sharding import shard_documents
-from basketlab.llm.simhash import fingerprint, near_duplicates
+from basketlab.llm.simhash import fingerprint, near_duplicates, tile_links
 from basketlab.llm.suffix_array import suffix_array
 from basketlab.llm.token_codec import decode_ids, encode_ids
 from basketlab.llm.token_files import read_token_index, write_token_files
@@ -111,6 +111,16 @@ def test_near_duplicates_link_within_two_bits(docs, texts):
     }
 
 
+def test_links_count_every_bit():
+    pairs = [(1 << a) | (1 << b) for a in range(64) for b in range(a)]
+    triples = [(1 << 63) | (1 << a) | (1 << b) for a in range(63) for b in range(a)]
+    for differences, linked in ((pairs, 1), (triples, 0)):
+        for bits in np.array(differences, "u8").view("i8"):
+            one, other = np.array([5], "i8"), np.array([5 ^ bits], "i8")
+            assert len(tile_links(one, other, 2)) == linked
+            assert len(tile_links(np.append(one, other), other[:0], 2)) == linked
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(k, k + 1) for k in range(40)], "a bigint, b bigint")
     assert {(r.node, r.part) for r in connected(chain).collect()} == {(k, 0) for k in range(41)}
