@@ -4,16 +4,17 @@ Boilerplate is found across documents.  A line that many documents of one host
 hold, and that are otherwise unlike each other, is taken off; a document that
 loses most of its words with such lines is rejected.  Copies and near copies
 of one text do not make its lines boilerplate: documents are told apart by
-the longest words on their other lines, which copies share.
+what is left of them without any line that many documents hold, or that is
+nearly such a line.  Two remainders are alike if they share one of several
+three-word windows, each the smallest of its text by another hash.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from heapq import nlargest
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +30,15 @@ MIN_WORDS = 50
 MAX_REPEATED = 50
 # A line is boilerplate beyond so many unlike documents of a host.
 MAX_UNLIKE = 20
+# Windows that stand for a line.  Near copies share at least one of them.
+SAMPLES = 8
 # A document must keep at least this share of its words.
 MIN_LEFT = 0.5
 
 _MEASURED = ("doc_id bigint, host string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-             "n_repeat_words bigint, lines array<bigint>, line_words array<bigint>, likeness array<bigint>")
+             "n_repeat_words bigint, lines array<bigint>, line_words array<bigint>, samples array<array<int>>")
 _SPACE = WHITE_SPACE.encode()
+_FACTORS = np.random.default_rng(0).integers(1 << 62, 1 << 63, (SAMPLES, 1), "u8") | np.uint64(1)
 
 
 def _signed(value: int) -> int:
@@ -54,33 +58,47 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
+def window_samples(lines: list[list[bytes]]) -> list[list[int]]:
+    """For each line of words, its smallest three-word window by each of several hashes; short lines are one window."""
+    if not lines:
+        return []
+    sizes = np.array([len(line) for line in lines]) + 2
+    starts = np.cumsum(sizes) - sizes
+    # Two empty words after each line keep windows from reaching into the next one.
+    hashes = np.array([xxh64_intdigest(word) for line in lines for word in (*line, b"", b"")] + [0, 0], "u8")
+    mixed = (hashes[:-2] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[1:-1] >> np.uint64(1))
+    mixed = (mixed * np.uint64(0xBF58476D1CE4E5B9)) ^ (hashes[2:] >> np.uint64(2))
+    mixed ^= mixed >> np.uint64(31)
+    drawn = (mixed * _FACTORS) >> np.uint64(33)
+    beyond = np.arange(len(mixed)) - np.repeat(starts, sizes) >= np.repeat(np.maximum(sizes - 4, 1), sizes)
+    drawn[:, beyond] = (1 << 31) - 1
+    return np.minimum.reduceat(drawn, starts, axis=1).T.tolist()
+
+
 def measure(text: str) -> tuple:
-    """The figures of one text and, for each distinct line, its hash, its words and a hash of the longest words elsewhere."""
+    """The figures of one text and, for each distinct line with words, its hash, its words and its window samples."""
     raw = text.encode()
     words = raw.split()
-    seen, repeated, by_line, longest = set(), 0, Counter(), []
+    seen, repeated, by_line, distinct = set(), 0, Counter(), []
     for line in raw.split(b"\n"):
         if on_line := line.split():
             repeated += line in seen
             seen.add(line)
-            key = _signed(xxh64_intdigest(line.strip(_SPACE).lower()))
+            folded = line.strip(_SPACE).lower()
+            key = _signed(xxh64_intdigest(folded))
             if key not in by_line:
-                longest += [(-len(word), word, key) for word in nlargest(3, on_line, key=len)]
+                distinct.append(folded.split())
             by_line[key] += len(on_line)
-    longest.sort()
-    likeness = [
-        _signed(xxh64_intdigest(b" ".join(islice((word for _, word, own in longest if own != key), 3)))) for key in by_line
-    ]
     spaces = len(raw) - len(raw.translate(None, _SPACE))
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
     return (len(words), len(text) - spaces, symbols, repeated, repeated_words(words),
-            list(by_line), list(by_line.values()), likeness)
+            list(by_line), list(by_line.values()), window_samples(distinct))
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 3
+    kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2 + [pa.list_(pa.list_(pa.int32()))]
     names = ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines",
-             "line_words", "likeness"]
+             "line_words", "samples"]
     for batch in batches:
         columns = list(zip(*map(measure, batch[2].to_pylist()), strict=True)) or [[]] * len(kinds)
         yield pa.RecordBatch.from_arrays(
@@ -88,6 +106,40 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _kinds(rest: DataFrame) -> DataFrame:
+    """A number for each document in ``rest`` that like documents of its host share: ``_row, _kind``.
+
+    Of its samples, a document takes the one that most documents have.
+    """
+    least = rest.groupBy("_row", "_host").agg(*[F.min(F.col("_samples")[k]).alias(f"_{k}") for k in range(SAMPLES)])
+    marks = least.select("_row", F.explode(F.array(*[F.xxhash64("_host", F.lit(k), f"_{k}") for k in range(SAMPLES)])).alias("_mark"))
+    shared = marks.groupBy("_mark").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    best = F.max(F.struct(F.coalesce("_n", F.lit(1)).alias("_n"), "_mark"))
+    return marks.join(shared, "_mark", "left").groupBy("_row").agg(best.alias("_best")).select("_row", F.col("_best._mark").alias("_kind"))
+
+
+def boilerplate_lines(lines: DataFrame, max_unlike: int) -> DataFrame:
+    """The lines that more than ``max_unlike`` unlike documents of a host hold: ``_line``."""
+    common = materialize(
+        lines.groupBy("_line").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_unlike).select("_line"), "common-lines"
+    )
+    held = lines.join(common, "_line")
+    rest = lines.join(common, "_line", "left_anti")
+    sampled = lambda some: some.select("_row", "_line", "_host", F.posexplode("_samples").alias("_k", "_sample")).select(
+        "_row", "_line", F.xxhash64("_host", "_k", "_sample").alias("_mark")
+    )
+    # An edited common line is no text of the document's own.
+    edited = sampled(rest).join(sampled(held).select("_mark").distinct(), "_mark").select("_row", "_line").distinct()
+    kinds = _kinds(rest.join(edited, ["_row", "_line"], "left_anti"))
+    # Documents with nothing left count as one.
+    return (
+        held.select("_row", "_line").join(kinds, "_row", "left")
+        .select("_line", F.coalesce("_kind", F.lit(0)).alias("_kind")).distinct()
+        .groupBy("_line").agg(F.count(F.lit(1)).alias("_unlike"))
+        .where(F.col("_unlike") > max_unlike).select("_line")
+    )
+
+
 def judge_documents(docs: DataFrame, max_unlike: int = MAX_UNLIKE, min_left: float = MIN_LEFT, doc_id: str = "doc_id",
                     text: str = "text", host: str = "source") -> DataFrame:
     """One row per document with its figures and whether it is kept.
@@ -104,16 +156,12 @@ def judge_documents(docs: DataFrame, max_unlike: int = MAX_UNLIKE, min_left: flo
         .withColumn("_row", F.monotonically_increasing_id()),
         "measured",
     )
-    lines = measured.select("_row", "host", F.explode(F.arrays_zip("lines", "line_words", "likeness")).alias("_l")).select(
-        "_row", F.col("_l.likeness").alias("likeness"), F.xxhash64("host", F.col("host").isNull(), "_l.lines").alias("_line"), F.col("_l.line_words").alias("_words")
-    )
-    unlike = lines.groupBy("_line", "likeness").agg(F.count(F.lit(1)).alias("_docs"))
-    boilerplate = (
-        unlike.groupBy("_line")
-        .agg(F.sum("_docs").alias("_docs"), F.count(F.lit(1)).alias("_unlike"))
-        .where((F.col("_unlike") > max_unlike) & (2 * F.col("_unlike") > F.col("_docs")))
-        .select("_line")
+    host_key = F.xxhash64("host", F.col("host").isNull())
+    lines = measured.select("_row", host_key.alias("_host"), F.explode(F.arrays_zip("lines", "line_words", "samples")).alias("_l")).select(
+        "_row", "_host", F.xxhash64("_host", "_l.lines").alias("_line"), F.col("_l.line_words").alias("_words"),
+        F.col("_l.samples").alias("_samples"),
     )
+    boilerplate = materialize(boilerplate_lines(lines, max_unlike), "boilerplate-lines")
     lost = lines.join(boilerplate, "_line").groupBy("_row").agg(F.sum("_words").alias("_lost"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     lost_words = F.coalesce("_lost", F.lit(0))

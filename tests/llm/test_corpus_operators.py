@@ -140,6 +140,25 @@ def test_boilerplate_rejects_and_copies_do_not(spark):
     assert repeated_words(b"a b c d a b c".split()) == 6
 
 
+def test_boilerplate_is_found_whatever_surrounds_it(spark):
+    draw = random.Random(3)
+    body = lambda n, size: " ".join("".join(draw.choice("abcdefghij") for _ in range(size)) for _ in range(n))
+    menu, footer, banner, notice = body(40, 12), body(40, 12), body(60, 9), body(60, 9)
+    two_lines = [(k, f"{menu}\n{body(10, 6)}\n{footer}", "two lines") for k in range(30)]
+    bare = [(100 + k, f"{banner}\n{body(10, 6)}" if k < 30 else banner, "bare") for k in range(80)]
+    twice = [(200 + k, f"{notice}\n{body(10, 6)}", "twice") for k in range(30)] * 2
+    # Each copy has one word changed, on one of forty lines.
+    text = [body(8, 9).split() for _ in range(40)]
+    edited = []
+    for k in range(400):
+        lines = [list(line) for line in text]
+        lines[k % 40][draw.randrange(8)] = body(1, 9)
+        edited.append((1000 + k, "\n".join(map(" ".join, lines)), "edited"))
+    rows = spark.createDataFrame(two_lines + bare + twice + edited, "doc_id bigint, text string, source string")
+    for r in judge_documents(rows).collect():
+        assert r.kept == (r.doc_id >= 1000), r
+
+
 def test_mix_meets_its_targets(docs):
     docs = docs.where("doc_id <> 65")  # one text of 5,000 words is as much as all others
     rows = mix_documents(docs, cycling_weights(docs)).collect()
