@@ -15,6 +15,8 @@ from functools import lru_cache
 
 # A single space with other characters on both sides.
 _CUT = re.compile(r" (?=\S)(?<=\S )")
+# A line end with other characters on both sides, which is a piece of its own.
+_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 # White space besides the space itself; next to a space it belongs to one piece with it.
 _RARE_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 _MIXED_SPACE = ("  ", " \n", "\n ", " \t", "\t ", " \r", "\r ")
@@ -34,14 +36,15 @@ def _words(text: str) -> list[str]:
 
 
 class TextEncoder:
-    """Encodes texts to unsigned 32-bit ids in the machine's byte order, without special tokens."""
+    """Encodes texts to unsigned 32-bit ids in the machine's byte order, as ``add_special_tokens=False`` does."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Strings that the vocabulary holds besides its ordinary pieces; texts with them aren't cut.
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._model = self._tokenizer.model
         split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         # How the vocabulary writes a space and the letters of European alphabets.
@@ -49,8 +52,11 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> bytes:
-        """The ids of a text with or without a space before it."""
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _line(self, text: str) -> bytes:
+        """The ids of a text without line ends between words, with or without a space before it."""
         word = text[1:] if text[:1] == " " else text
         if word.isalpha() and (word.isascii() or max(word) < "ɐ"):
             # One run of letters is one unit of the vocabulary, so the model needs no further splitting.
@@ -58,11 +64,17 @@ class TextEncoder:
         stem = text.rstrip(_MARKS)
         if len(stem) < len(text) and stem[-1:].isalpha():
             # A run of marks after a letter is a unit of its own.
-            return self._encode(stem) + self._first(text[len(stem) :])
-        before, line_end, after = text.partition("\n")
-        if line_end and before.strip() and after and not (before[-1].isspace() or after[0].isspace()):
-            return self._encode(before) + self._first("\n") + self._first(after)
-        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+            return self._line(stem) + self._first(text[len(stem) :])
+        return self._whole(text)
+
+    def _encode(self, text: str) -> bytes:
+        """The ids of a text without a space between words."""
+        first, *lines = _LINE_END.split(text)
+        if not lines:
+            return self._line(text)
+        end = self._first("\n")
+        rest = (self._first(line) if len(line) <= LONGEST else self._line(line) for line in lines)
+        return self._line(first) + b"".join(end + ids for ids in rest)
 
     def _word(self, word: str) -> bytes:
         ids = self._older.get(word) or self._encode(" " + word)
@@ -80,6 +92,9 @@ class TextEncoder:
         """The ids of each text, as bytes."""
         out = []
         for text in texts:
+            if any(token in text for token in self._added):
+                out.append(self._whole(text))
+                continue
             first, *rest = _words(text)
             found = list(map(self._known.get, rest))
             if None in found:
