@@ -158,6 +158,31 @@ def _extend(rows: DataFrame) -> DataFrame:
     )
 
 
+def prefix_rows(weighted: DataFrame, ranked: DataFrame, n_ranked: int) -> DataFrame:
+    """Round-1 rows of baskets cut to the ranked items: ``group, prefix, rest, weight``."""
+    return _first_rows(_encode(weighted, None, ranked, n_ranked)).where(F.size("rest") > 0)
+
+
+def decoded_items(codes: Column) -> Column:
+    """The items of an array of codes, ascending."""
+    return F.array_sort(F.transform(codes, _decode))
+
+
+def extend_rows(rows: DataFrame, following: DataFrame, n_following: int, size: int = 8) -> DataFrame:
+    """Rows of the next round: only frequent prefixes go on, and only with items that are frequent after them.
+
+    ``following`` has each frequent ``prefix`` (and ``group``, if it has one)
+    with the codes ``next`` to it.
+    """
+    keys = [c for c in ("group", "prefix") if c in following.columns]
+    kept = rows.join(maybe_broadcast(following, n_following, 24 + 8 * size), keys).select(
+        "group", "prefix", F.array_intersect("rest", "next").alias("rest"), "weight"
+    )
+    return (
+        _extend(kept).where(F.size("rest") > 0).groupBy("group", "prefix", "rest").agg(F.sum("weight").alias("weight"))
+    )
+
+
 def _anchor_table(spark, anchors) -> DataFrame:
     if isinstance(anchors, DataFrame):
         return anchors.select(F.col(anchors.columns[0]).cast("int").alias("item")).distinct()
@@ -298,15 +323,8 @@ def mine_grouped(
         )
         if n_level < size + spared or size == max_len:
             break
-        # Only frequent prefixes go on, and only with items that are frequent after them.
         following = counted.groupBy("group", "prefix").agg(F.collect_set("code").alias("next"))
-        kept = rows.join(maybe_broadcast(following, n_level, 24 + 8 * size), ["group", "prefix"]).select(
-            "group", "prefix", F.array_intersect("rest", "next").alias("rest"), "weight"
-        )
-        extended = materialize(
-            _extend(kept).where(F.size("rest") > 0).groupBy("group", "prefix", "rest").agg(F.sum("weight").alias("weight")),
-            f"rows-{size}",
-        )
+        extended = materialize(extend_rows(rows, following, n_level, size), f"rows-{size}")
         remove_materialized(rows)
         rows = extended
     remove_materialized(rows)

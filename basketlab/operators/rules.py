@@ -9,46 +9,62 @@ comparing every basket with every rule, each antecedent is keyed by one of
 its items (the one held by the fewest query baskets), the exploded basket
 items are equi-joined on that key, and the remaining antecedent items are
 checked on the joined pairs.  Empty antecedents apply everywhere: every
-basket carries one marker key, spread over :data:`MARKER_SALT` values by a
-hash of its id, and the empty antecedent is copied once per value, so no
-single join key gathers every basket.
+basket carries one marker key.
+
+A rule table that is small enough is broadcast.  Otherwise the join shuffles
+by key, and the keys that most baskets hold (best sellers and the marker) are
+split: their baskets are dealt over several slices, and each slice gets a copy
+of the key's antecedents.
+
+Several rule tables can be matched in one run.  The columns named in ``by``
+(a month, say) are then part of every key, so a basket only meets the rules
+that agree with it in all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.parse import item_set
 from basketlab.operators.mining import BROADCAST_BYTES
 from basketlab.operators.ranking import top_per_group
+from basketlab.session import materialize
 
 # Join key shared by every basket and every empty antecedent; it lies outside
 # the 32-bit item range, so it never equals an item.
 _EVERY_BASKET = 1 << 40
-# Number of marker keys the baskets are spread over.
-MARKER_SALT = 64
+# A key held by more baskets is split into slices of about this size.
+KEY_ROWS = 1 << 20
+# Baskets of more items are cut to those that rules name before they are
+# copied for each of their keys.
+LONG_BASKET = 256
 
 
-def all_rules(itemsets: DataFrame) -> DataFrame:
+def all_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every single-consequent rule ``I minus {x} -> x`` of the frequent itemsets.
 
     ``itemsets`` has ``items`` (ascending) and ``freq``.  Returns
     ``antecedent, consequent, confidence, n_rule, n_antecedent`` where
     ``confidence = freq(I) / freq(I minus {x})`` as one double division.  The
     antecedent's count is found by an equi-join on the sorted item array.
+    Itemsets that differ in a ``by`` column belong to different rule tables.
     """
     expanded = (
         itemsets.where(F.size("items") >= 2)
-        .select("items", "freq", F.explode("items").alias("consequent"))
+        .select(*by, "items", "freq", F.explode("items").alias("consequent"))
         .select(
+            *by,
             F.array_remove("items", F.col("consequent")).alias("antecedent"),
             "consequent",
             F.col("freq").alias("n_rule"),
         )
     )
-    antecedents = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("n_antecedent"))
-    return expanded.join(antecedents, "antecedent").select(
+    antecedents = itemsets.select(*by, F.col("items").alias("antecedent"), F.col("freq").alias("n_antecedent"))
+    return expanded.join(antecedents, [*by, "antecedent"]).select(
+        *by,
         "antecedent",
         "consequent",
         (F.col("n_rule").cast("double") / F.col("n_antecedent").cast("double")).alias("confidence"),
@@ -88,70 +104,98 @@ def clean_rules(rules: DataFrame, need_confidence: bool = True) -> DataFrame:
     )
 
 
-def _exploded_baskets(baskets: DataFrame, id_col: str, salt: int) -> DataFrame:
-    """One row per basket item, plus one marker row per basket; all columns kept."""
-    marker = F.lit(_EVERY_BASKET).cast("bigint") + F.pmod(F.xxhash64(F.col(id_col)), F.lit(salt))
-    keys = F.concat(F.transform("items", lambda x: x.cast("bigint")), F.array(marker))
-    return baskets.select("*", F.explode(keys).alias("key"))
+def table_bytes(rules: DataFrame) -> int:
+    """About how much memory a broadcast copy of a rule table takes."""
+    return rules.agg(F.sum(F.size("antecedent") * 8 + 150)).first()[0] or 0
 
 
-def _keyed_antecedents(antecedents: DataFrame, baskets: DataFrame, salt: int) -> DataFrame:
+def _keyed_antecedents(antecedents: DataFrame, held: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each distinct antecedent its join key: its item held by fewest baskets.
 
-    Antecedents holding an item that no basket holds can never match and are
-    dropped.  Returns ``antecedent, key``.
+    ``held`` counts the baskets of each key.  Antecedents holding an item that
+    no basket holds can never match and are dropped.  Returns ``by,
+    antecedent, key``.
     """
-    held = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    distinct = antecedents.select("antecedent").distinct()
-    nonempty = distinct.where(F.size("antecedent") > 0)
-    members = nonempty.select("antecedent", F.explode("antecedent").alias("item")).join(held, "item", "left")
+    distinct = antecedents.select(*by, "antecedent").distinct()
+    members = distinct.where(F.size("antecedent") > 0).select(
+        *by, "antecedent", F.explode(F.col("antecedent").cast("array<bigint>")).alias("key")
+    )
     keyed = (
-        members.groupBy("antecedent")
-        .agg(
-            F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col("item"))).alias("k"),
-        )
+        members.join(held, [*by, "key"], "left")
+        .groupBy(*by, "antecedent")
+        .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col("key"))).alias("k"))
         .where(F.col("k.n") > 0)
-        .select("antecedent", F.col("k.item").cast("bigint").alias("key"))
-    )
-    empty = (
-        distinct.where(F.size("antecedent") == 0)
-        .select("antecedent", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("salt"))
-        .select("antecedent", (F.lit(_EVERY_BASKET).cast("bigint") + F.col("salt")).alias("key"))
+        .select(*by, "antecedent", F.col("k.key").alias("key"))
     )
+    empty = distinct.where(F.size("antecedent") == 0).withColumn("key", F.lit(_EVERY_BASKET).cast("bigint"))
     return keyed.unionByName(empty)
 
 
+def _cut_long(baskets: DataFrame, antecedents: DataFrame) -> DataFrame:
+    """Cut long baskets to the items that rules name, so that copies of them stay short."""
+    named = antecedents.select(F.explode("antecedent").alias("item"))
+    if "consequent" in antecedents.columns:
+        named = named.union(antecedents.select("consequent"))
+    if "offers" in antecedents.columns:
+        named = named.union(antecedents.select(F.explode("offers.item")))
+    others = [c for c in baskets.columns if c != "items"]
+    long = baskets.where(F.size("items") > LONG_BASKET).select(*others, F.explode("items").alias("item"))
+    cut = (
+        long.join(named.distinct().withColumn("named", F.col("item")), "item", "left")
+        .groupBy(*others)
+        .agg(F.sort_array(F.collect_list("named")).alias("items"))  # baskets without a named item stay, empty
+    )
+    return baskets.where(F.size("items") <= LONG_BASKET).unionByName(cut)
+
+
 def holds(items: Column, antecedent: Column) -> Column:
     """Whether the basket ``items`` holds every item of ``antecedent``."""
     return F.forall(antecedent, lambda a: F.array_contains(items, a))
 
 
 def match_antecedents(baskets: DataFrame, antecedents: DataFrame, id_col: str = "basket_id",
-                      n_antecedents: int | None = None) -> DataFrame:
+                      n_bytes: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Pairs ``(basket, antecedent)`` where the basket holds the antecedent.
 
-    ``baskets`` has ``id_col`` and ``items`` (sets); ``antecedents`` has
-    ``antecedent`` plus any payload columns, which are carried along.
-    Returns ``id_col, items`` and the antecedent table's columns.  A table of
-    ``n_antecedents`` rows that is small enough is broadcast; it then needs no
-    copies of the empty antecedents.
+    ``baskets`` has a unique ``id_col`` and ``items`` (sets); ``antecedents``
+    has ``antecedent`` plus any payload columns, which are carried along.
+    Returns the columns of both tables.  Of long baskets, ``items`` may lack
+    items that ``antecedents`` names neither in ``antecedent`` nor in
+    ``consequent`` or ``offers``.  A table of ``n_bytes`` (see
+    :func:`table_bytes`) that is small enough is broadcast.
     """
-    small = n_antecedents is not None and n_antecedents * 256 <= BROADCAST_BYTES
-    salt = 1 if small else MARKER_SALT
-    table = antecedents.join(_keyed_antecedents(antecedents, baskets, salt), "antecedent")
-    pairs = _exploded_baskets(baskets, id_col, salt).join(F.broadcast(table) if small else table, "key")
-    return pairs.where(holds(F.col("items"), F.col("antecedent"))).drop("key")
+    small = n_bytes is not None and n_bytes <= BROADCAST_BYTES
+    if not small:
+        baskets = _cut_long(baskets, antecedents)
+    keys = F.concat(F.col("items").cast("array<bigint>"), F.array(F.lit(_EVERY_BASKET).cast("bigint")))
+    exploded = baskets.select("*", F.explode(keys).alias("key"))
+    held = exploded.groupBy(*by, "key").agg(F.count(F.lit(1)).alias("n"))
+    on = [*by, "key"]
+    if small:
+        table = F.broadcast(antecedents.join(_keyed_antecedents(antecedents, held, by), [*by, "antecedent"]))
+    else:
+        held = materialize(held, "key-counts")
+        table = antecedents.join(_keyed_antecedents(antecedents, held, by), [*by, "antecedent"])
+        # At most one key in KEY_ROWS exploded rows is split, so this table stays small.
+        split = F.broadcast(
+            held.where(F.col("n") > KEY_ROWS).select(*on, F.ceil(F.col("n") / KEY_ROWS).cast("int").alias("slices"))
+        )
+        slices = F.coalesce("slices", F.lit(1))
+        exploded = exploded.join(split, on, "left").withColumn("slice", F.pmod(F.xxhash64(id_col), slices).cast("int"))
+        table = table.join(split, on, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        exploded, table, on = exploded.drop("slices"), table.drop("slices"), [*on, "slice"]
+    return exploded.join(table, on).where(holds(F.col("items"), F.col("antecedent"))).drop("key", "slice")
 
 
-def _offers(rules: DataFrame) -> DataFrame:
+def _offers(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per antecedent, its consequents best first: ``antecedent, offers``.
 
     Repeated rules keep their highest confidence.  ``offers`` is an array of
     ``(neg_confidence, item)`` sorted ascending, i.e. by confidence descending,
     then item ascending.
     """
-    best = rules.groupBy("antecedent", "consequent").agg(F.max("confidence").alias("confidence"))
-    return best.groupBy("antecedent").agg(
+    best = rules.groupBy(*by, "antecedent", "consequent").agg(F.max("confidence").alias("confidence"))
+    return best.groupBy(*by, "antecedent").agg(
         F.sort_array(
             F.collect_list(F.struct((-F.col("confidence")).alias("neg"), F.col("consequent").alias("item")))
         ).alias("offers")
@@ -159,7 +203,7 @@ def _offers(rules: DataFrame) -> DataFrame:
 
 
 def recommend_top_k(baskets: DataFrame, rules: DataFrame, k: int = 3, id_col: str = "basket_id",
-                    n_rules: int | None = None) -> DataFrame:
+                    n_bytes: int | None = None) -> DataFrame:
     """The ``k`` best distinct items for each basket, scored by their best applying rule.
 
     Returns ``id_col, rank, item, score`` for baskets with at least one
@@ -169,7 +213,7 @@ def recommend_top_k(baskets: DataFrame, rules: DataFrame, k: int = 3, id_col: st
     if int(k) < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     offers = _offers(rules)
-    pairs = match_antecedents(baskets, offers, id_col, n_rules)
+    pairs = match_antecedents(baskets, offers, id_col, n_bytes)
     # Per matched antecedent only its first k unowned consequents can reach
     # the basket's top k, because its offers are already in score order.
     firsts = pairs.select(
@@ -186,15 +230,15 @@ def recommend_top_k(baskets: DataFrame, rules: DataFrame, k: int = 3, id_col: st
 
 
 def recommend(baskets: DataFrame, rules: DataFrame, id_col: str = "basket_id",
-              n_rules: int | None = None) -> DataFrame:
+              n_bytes: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Top-1 recommendation per basket: ``id_col, item, confidence``.
 
     Highest confidence wins and a tie goes to the smaller item.  Every input
     basket gets exactly one row; ``item`` and ``confidence`` are NULL when no
     rule applies.
     """
-    offers = _offers(rules)
-    pairs = match_antecedents(baskets, offers, id_col, n_rules)
+    offers = _offers(rules, by)
+    pairs = match_antecedents(baskets, offers, id_col, n_bytes, by)
     firsts = pairs.select(
         id_col,
         F.try_element_at(
@@ -208,20 +252,20 @@ def recommend(baskets: DataFrame, rules: DataFrame, id_col: str = "basket_id",
 
 
 def match_rules(baskets: DataFrame, rules: DataFrame, id_col: str = "line_id",
-                n_rules: int | None = None) -> DataFrame:
+                n_bytes: int | None = None) -> DataFrame:
     """Every (basket, rule) pair where the rule applies.
 
     ``rules`` has ``rule_id, antecedent, consequent, confidence``.  Returns
     ``id_col, rule_id, consequent, confidence``; repeated rules give separate
     rows.
     """
-    pairs = match_antecedents(baskets, rules, id_col, n_rules)
+    pairs = match_antecedents(baskets, rules, id_col, n_bytes)
     return pairs.where(~F.array_contains("items", F.col("consequent"))).select(
         id_col, "rule_id", "consequent", "confidence"
     )
 
 
-def rule_coverage(baskets: DataFrame, rules: DataFrame, n_rules: int | None = None) -> DataFrame:
+def rule_coverage(baskets: DataFrame, rules: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Per rule: ``n_hold`` baskets hold its antecedent, ``n_apply`` of them lack its consequent.
 
     ``baskets`` may carry a ``weight`` column, the number of baskets a row stands for.
@@ -232,7 +276,7 @@ def rule_coverage(baskets: DataFrame, rules: DataFrame, n_rules: int | None = No
     if "weight" not in baskets.columns:
         baskets = baskets.withColumn("weight", F.lit(1).cast("bigint"))
     nonempty = rules.where(F.size("antecedent") > 0)
-    pairs = match_antecedents(baskets, nonempty.select("rule_id", "antecedent", "consequent"), "basket_id", n_rules)
+    pairs = match_antecedents(baskets, nonempty.select("rule_id", "antecedent", "consequent"), "basket_id", n_bytes)
     counted = pairs.groupBy("rule_id").agg(
         F.sum("weight").alias("n_hold"),
         F.sum(F.when(~F.array_contains("items", F.col("consequent")), F.col("weight"))).alias("n_apply"),

@@ -334,7 +334,8 @@ def itemset_monthly_support(spark: SparkSession, folder: str, min_support: float
     )
     month_sizes = monthly.groupBy("month").agg(F.sum("weight").alias("n_month"))
     keyed = monthly.select(F.monotonically_increasing_id().alias("basket_id"), "month", "items", "weight")
-    pairs = R.match_antecedents(keyed, itemsets.select(F.col("items").alias("antecedent")), n_antecedents=itemsets.count())
+    counted_sets = itemsets.select(F.col("items").alias("antecedent"))
+    pairs = R.match_antecedents(keyed, counted_sets, n_bytes=R.table_bytes(counted_sets))
     counted = pairs.groupBy(F.col("antecedent").alias("items"), "month").agg(F.sum("weight").alias("freq"))
     return counted.join(month_sizes, "month").select(
         "items", "month", "freq", (F.col("freq") / F.col("n_month")).alias("share")
@@ -424,9 +425,8 @@ def top_rules_per_consequent(spark: SparkSession, folder: str, min_support: floa
 def recommend(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
     """Top-1 item per parsed query line from all rules mined on the training lines."""
     rules, _, _ = _mined_rules(spark, folder, min_support)
-    n_rules = rules.count()
     queries = query_baskets(spark, folder)
-    recs = R.recommend(queries, rules, "basket_id", n_rules)
+    recs = R.recommend(queries, rules, "basket_id", R.table_bytes(rules))
     return recs.withColumnRenamed("basket_id", "line_id")
 
 
@@ -434,7 +434,7 @@ def recommend_with_fallback(spark: SparkSession, folder: str, min_support: float
     """An item for every query line: by the best mined rule, or else the most popular item it lacks."""
     rules, itemsets, _ = _mined_rules(spark, folder, min_support)
     queries = materialize(query_baskets(spark, folder).select("basket_id", "items"), "queries")
-    by_rule = materialize(R.recommend(queries, rules, "basket_id", rules.count()), "by-rule")
+    by_rule = materialize(R.recommend(queries, rules, "basket_id", R.table_bytes(rules)), "by-rule")
     ranked = materialize(
         M.rank_items(itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")), "ranked"
     )
@@ -456,28 +456,28 @@ def match_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every (query line, supplied rule) pair where the rule applies."""
     rules = usable_given_rules(spark, folder, need_confidence=False)
     queries = query_baskets(spark, folder)
-    return R.match_rules(queries, rules, "basket_id", rules.count()).withColumnRenamed("basket_id", "line_id")
+    return R.match_rules(queries, rules, "basket_id", R.table_bytes(rules)).withColumnRenamed("basket_id", "line_id")
 
 
 def recommend_top_k(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` best distinct items per query line from the supplied rules."""
     rules = usable_given_rules(spark, folder)
     queries = query_baskets(spark, folder)
-    return R.recommend_top_k(queries, rules, k, "basket_id", rules.count()).withColumnRenamed("basket_id", "line_id")
+    return R.recommend_top_k(queries, rules, k, "basket_id", R.table_bytes(rules)).withColumnRenamed("basket_id", "line_id")
 
 
 def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per supplied rule, query lines holding its antecedent and lines it applies to."""
     rules = usable_given_rules(spark, folder, need_confidence=False)
     queries = materialize(query_baskets(spark, folder).select("basket_id", "items"), "queries")
-    return R.rule_coverage(queries, rules, rules.count())
+    return R.rule_coverage(queries, rules, R.table_bytes(rules))
 
 
 def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How often the top supplied-rule recommendation is the item added next."""
     rules = usable_given_rules(spark, folder)
     labeled = query_baskets(spark, folder, ["next_item"]).where(F.col("next_item").isNotNull())
-    recs = R.recommend(labeled.select("basket_id", "items"), rules, "basket_id", rules.count())
+    recs = R.recommend(labeled.select("basket_id", "items"), rules, "basket_id", R.table_bytes(rules))
     return hit_rate(recs.join(labeled.select("basket_id", "next_item"), "basket_id"))
 
 
@@ -527,7 +527,7 @@ def type_recommendations(spark: SparkSession, folder: str, min_support: float =
     n = coded.count()
     itemsets = materialize(M.mine_weighted(weighted, M.min_count_for(min_support, n)), "itemsets")
     rules = materialize(R.all_rules(itemsets), "rules")
-    recs = R.recommend(coded, rules, "basket_id", rules.count())
+    recs = R.recommend(coded, rules, "basket_id", R.table_bytes(rules))
     return recs.join(dictionary, recs.item == dictionary.code, "left").select(
         "basket_id", F.col("type").alias("item"), "confidence"
     )

@@ -153,7 +153,7 @@ def tune_rule_thresholds(spark: SparkSession, folder: str,
         "labeled",
     )
     n_labeled = labeled.count()
-    pairs = R.match_antecedents(labeled.select("basket_id", "items"), rules, "basket_id", rules.count())
+    pairs = R.match_antecedents(labeled.select("basket_id", "items"), rules, "basket_id", R.table_bytes(rules))
     applying = pairs.where(~F.array_contains("items", F.col("consequent")))
     fanned = applying.select(
         "basket_id",

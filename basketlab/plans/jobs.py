@@ -138,7 +138,7 @@ def recommend_job(spark: SparkSession, lines: DataFrame, queries: DataFrame, dst
     query_sets = parsed.select(F.col("line_id").alias("basket_id"), value_set(F.col("tokens")).alias("items"))
     pruned = B.prune_items(query_sets, frequent)
     recs = materialize(
-        R.recommend(pruned, rules, "basket_id", rules.count()).withColumnRenamed("basket_id", "line_id"), "recs"
+        R.recommend(pruned, rules, "basket_id", R.table_bytes(rules)).withColumnRenamed("basket_id", "line_id"), "recs"
     )
     write_recommendations(recs, dst)
     return recs
@@ -152,7 +152,7 @@ def recommend_given_rules_job(spark: SparkSession, queries: DataFrame, rules: Da
     query_sets = parsed.select(F.col("line_id").alias("basket_id"), value_set(F.col("tokens")).alias("items"))
     usable = materialize(R.clean_rules(rules), "given-rules")
     recs = materialize(
-        R.recommend(query_sets, usable, "basket_id", usable.count()).withColumnRenamed("basket_id", "line_id"),
+        R.recommend(query_sets, usable, "basket_id", R.table_bytes(usable)).withColumnRenamed("basket_id", "line_id"),
         "recs",
     )
     write_recommendations(recs, dst)
@@ -206,7 +206,7 @@ def basket_files_job(spark: SparkSession, training: str, queries: str, itemsets_
     min_count = M.min_count_for(min_support, M.total_weight(weighted))
     itemsets = materialize(M.mine_weighted(weighted, min_count, materialized=True), "itemsets")
     rules = materialize(R.all_rules(itemsets), "rules")
-    recs = materialize(R.recommend(baskets[1], rules, "basket_id", rules.count()), "recs")
+    recs = materialize(R.recommend(baskets[1], rules, "basket_id", R.table_bytes(rules)), "recs")
     write_recommendations(recs, recommendations_dst, "basket_id")
     written = read_lines(spark, recommendations_dst).select(F.col("line_id").alias("pos"), "line")
     return (
@@ -236,7 +236,7 @@ def rescore_rules_job(spark: SparkSession, lines: DataFrame, rules: DataFrame, d
     )
     numbered = materialize(distinct.withColumn("rule_id", F.monotonically_increasing_id()), "distinct-rules")
     weighted = B.compact(B.training_baskets(lines)).withColumn("basket_id", F.monotonically_increasing_id())
-    counts = R.rule_coverage(materialize(weighted, "compacted"), numbered, numbered.count())
+    counts = R.rule_coverage(materialize(weighted, "compacted"), numbered, R.table_bytes(numbered))
     n_both = F.col("n_hold") - F.col("n_apply")
     numbered.join(counts, "rule_id").select(
         "antecedent", "consequent", "given_confidence", F.col("n_hold").alias("n_antecedent"), n_both.alias("n_both"),

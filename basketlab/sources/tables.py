@@ -26,12 +26,17 @@ WEIGHTED_BASKETS_SCHEMA = (
 GIVEN_RULES_SCHEMA = "rule_id bigint, antecedent array<int>, consequent int, confidence double"
 # Saved itemset and frequent-item files, one text line per row.
 SAVED_LINES_SCHEMA = "line_id bigint, line string"
+# Baskets as scanned at the till, with their store, delivery and time.
+RECEIPTS_SCHEMA = (
+    "receipt_id bigint, store_id bigint, batch_id bigint, bought_at timestamp_ntz, items array<int>"
+)
 
 SCHEMAS = {
     "basket_lines": BASKET_LINES_SCHEMA,
     "query_lines": QUERY_LINES_SCHEMA,
     "weighted_baskets": WEIGHTED_BASKETS_SCHEMA,
     "given_rules": GIVEN_RULES_SCHEMA,
+    "receipts": RECEIPTS_SCHEMA,
     "saved_itemsets": SAVED_LINES_SCHEMA,
     "saved_item_lists": SAVED_LINES_SCHEMA,
 }

@@ -295,14 +295,14 @@ def recommendations(spark: SparkSession, landing: str, rules: DataFrame, answers
     or the line does not parse.
     """
     usable = materialize(R.clean_rules(rules).select("antecedent", "consequent", "confidence"), "stream-rules")
-    n_rules = usable.count()
+    n_bytes = R.table_bytes(usable)
     stream = B.with_parse(line_stream(spark, landing, QUERY_LINES_SCHEMA, files_per_batch).select("line_id", "line"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         baskets = batch.where(F.col("reason").isNull()).select(
             F.col("line_id").alias("basket_id"), value_set(F.col("tokens")).alias("items")
         )
-        best = R.recommend(baskets, usable, "basket_id", n_rules).withColumnRenamed("basket_id", "line_id")
+        best = R.recommend(baskets, usable, "basket_id", n_bytes).withColumnRenamed("basket_id", "line_id")
         answered = batch.select("line_id", F.col("reason").isNull().alias("parsed")).join(best, "line_id", "left")
         append_batch(answered.select("line_id", "item", "confidence", "parsed"), answers, batch_id)
 

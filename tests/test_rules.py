@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from basketlab.operators import rules as R
 from conftest import baskets_df
 from test_mining import GOLDEN_ITEMSETS, brute_force
@@ -101,3 +104,55 @@ def test_rule_coverage_counts(spark):
     got = {r["rule_id"]: (r["n_hold"], r["n_apply"]) for r in
            R.rule_coverage(baskets_df(spark, [[1, 2], [1], [3]]), rules).collect()}
     assert got == {1: (2, 1), 2: (3, 2), 3: (0, 0)}
+
+
+@pytest.mark.parametrize("n_bytes", [0, None])
+@pytest.mark.parametrize("long_basket", [2, 256])
+def test_split_keys_and_cut_baskets_give_the_same_answers(spark, monkeypatch, n_bytes, long_basket):
+    monkeypatch.setattr(R, "KEY_ROWS", 7)
+    monkeypatch.setattr(R, "LONG_BASKET", long_basket)
+    rnd = random.Random(8)
+    # Item 0 is in most baskets, and most rules have it.
+    train = [sorted({0, *rnd.sample(range(12), rnd.randint(1, 6))}) for _ in range(150)]
+    itemsets = brute_force(train, 12)
+    rules = brute_rules(itemsets) | {((), 5): 0.001}
+    rules_df = spark.createDataFrame(
+        [(list(a), c, v) for (a, c), v in rules.items()], "antecedent array<int>, consequent int, confidence double"
+    )
+    queries = [sorted({0, *rnd.sample(range(30), rnd.randint(0, 9))}) for _ in range(200)] + [[], [99]]
+    got = R.recommend(baskets_df(spark, queries), rules_df, n_bytes=n_bytes).collect()
+    assert {r.basket_id: (r.item, r.confidence) for r in got} == {i: brute_recommend(q, rules) for i, q in enumerate(queries)}
+
+
+def test_no_task_gets_most_baskets_of_a_best_seller(spark, monkeypatch):
+    monkeypatch.setattr(R, "KEY_ROWS", 500)
+    baskets = spark.range(20_000).select(F.col("id").alias("basket_id"), F.array(F.lit(1)).alias("items"))
+    rules = spark.createDataFrame([([1], 2, 0.5), ([], 3, 0.1)], "antecedent array<int>, consequent int, confidence double")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        pairs = R.match_antecedents(baskets, rules)
+        rows = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert sum(rows) == 40_000
+    assert max(rows) < 10_000
+
+
+def test_rule_tables_side_by_side(spark):
+    """Baskets only meet rules of their own month."""
+    rnd = random.Random(12)
+    rules, itemsets = {}, []
+    for month in (1, 2, 3):
+        found = brute_force([rnd.sample(range(8), rnd.randint(1, 5)) for _ in range(60)], 5)
+        rules[month] = brute_rules(found)
+        itemsets += [(month, list(k), v) for k, v in found.items()]
+    table = R.all_rules(spark.createDataFrame(itemsets, "month int, items array<int>, freq bigint"), ["month"])
+    queries = [(i, i % 4, sorted(rnd.sample(range(9), rnd.randint(0, 5)))) for i in range(150)]
+    baskets = spark.createDataFrame(queries, "basket_id bigint, month int, items array<int>")
+    for n_bytes in (0, None):
+        got = R.recommend(baskets, table, n_bytes=n_bytes, by=["month"]).collect()
+        want = {i: brute_recommend(q, rules.get(month, {})) for i, month, q in queries}
+        assert {r.basket_id: (r.item, r.confidence) for r in got} == want
