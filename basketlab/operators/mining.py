@@ -259,11 +259,11 @@ def mine_grouped(
     )
     single_group = not isinstance(thresholds, DataFrame)
     if single_group:
-        freq = materialize(rank_items(frequent(counts, "freq").select("group", "item", "freq")), "ranked-items")
-        ranked = freq
-        n_items = freq.count()
+        found = materialize(frequent(counts, "freq").select("group", "item", "freq"), "freq-items")
+        n_items = found.count()
         if n_items == 0:
             return empty
+        freq = ranked = materialize(rank_items(found, n_items), "ranked-items")
         keep = None
     else:
         freq = materialize(frequent(counts, "freq"), "freq-items")

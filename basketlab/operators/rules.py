@@ -41,6 +41,8 @@ KEY_ROWS = 1 << 20
 # Baskets of more items are cut to those that rules name before they are
 # copied for each of their keys.
 LONG_BASKET = 256
+# Waves of recommendation: the most confident fifth of the rules, then the rest.
+WAVES = (0.8,)
 
 
 def all_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -251,6 +253,34 @@ def recommend(baskets: DataFrame, rules: DataFrame, id_col: str = "basket_id",
     )
 
 
+def recommend_in_waves(baskets: DataFrame, rules: DataFrame, id_col: str = "basket_id",
+                       waves: Sequence[float] = WAVES) -> DataFrame:
+    """As :func:`recommend`, but confident rules are tried first and answered baskets leave.
+
+    No later rule can beat an answer of an earlier wave, so most baskets never
+    meet the many weak rules.  This pays where there are many rules for each
+    basket.  ``waves`` gives the share of rules that each wave but the last
+    leaves to the ones after it.  Each wave is written.  ``baskets`` and
+    ``rules`` should be written tables.
+    """
+    quantiles = rules.agg(F.percentile_approx("confidence", list(waves))).first()[0] if waves else None
+    limits = sorted(set(quantiles or []), reverse=True)
+    tried = F.col("confidence")
+    bands = [tried > a if b is None else (tried > a) & (tried <= b) for a, b in zip(limits, [None, *limits], strict=False)]
+    rest = tried <= limits[-1] if limits else F.lit(True)
+    waiting, answered = baskets.select(id_col, "items"), []
+    for band in [*bands, rest]:
+        part = rules.where(band)
+        found = recommend(waiting, part, id_col, table_bytes(part)).withColumnRenamed(id_col, "_id")
+        wave = materialize(waiting.join(found, F.col(id_col) == F.col("_id")).drop("_id"), "wave")
+        answered.append(wave.where("item IS NOT NULL"))
+        waiting = wave.where("item IS NULL").select(id_col, "items")
+    result = waiting.withColumns({"item": F.lit(None).cast("int"), "confidence": F.lit(None).cast("double")})
+    for wave in answered:
+        result = result.unionByName(wave)
+    return result.select(id_col, "item", "confidence")
+
+
 def match_rules(baskets: DataFrame, rules: DataFrame, id_col: str = "line_id",
                 n_bytes: int | None = None) -> DataFrame:
     """Every (basket, rule) pair where the rule applies.

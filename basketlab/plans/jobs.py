@@ -151,10 +151,7 @@ def recommend_given_rules_job(spark: SparkSession, queries: DataFrame, rules: Da
     parsed = _parsed_or_fail(B.distinct_lines(queries.select("line_id", "line")), "query")
     query_sets = parsed.select(F.col("line_id").alias("basket_id"), value_set(F.col("tokens")).alias("items"))
     usable = materialize(R.clean_rules(rules), "given-rules")
-    recs = materialize(
-        R.recommend(query_sets, usable, "basket_id", R.table_bytes(usable)).withColumnRenamed("basket_id", "line_id"),
-        "recs",
-    )
+    recs = materialize(R.recommend_in_waves(query_sets, usable).withColumnRenamed("basket_id", "line_id"), "recs")
     write_recommendations(recs, dst)
     return recs
 

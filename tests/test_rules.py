@@ -156,3 +156,19 @@ def test_rule_tables_side_by_side(spark):
         got = R.recommend(baskets, table, n_bytes=n_bytes, by=["month"]).collect()
         want = {i: brute_recommend(q, rules.get(month, {})) for i, month, q in queries}
         assert {r.basket_id: (r.item, r.confidence) for r in got} == want
+
+
+@pytest.mark.parametrize("waves", [(), (0.8,), (0.9, 0.6, 0.6, 0.0), (1.0,)])
+def test_waves_give_the_same_answers(spark, waves):
+    rnd = random.Random(6)
+    made = {(tuple(sorted(rnd.sample(range(9), rnd.randint(0, 3)))), rnd.randrange(9)): rnd.randint(1, 9) / 10 for _ in range(80)}
+    rules = {k: v for k, v in made.items() if k[0]}  # many equal confidences, and baskets without an answer
+    rules_df = spark.createDataFrame(
+        [(list(a), c, v) for (a, c), v in rules.items()], "antecedent array<int>, consequent int, confidence double"
+    )
+    queries = [sorted(rnd.sample(range(9), rnd.randint(0, 6))) for _ in range(120)]
+    got = R.recommend_in_waves(baskets_df(spark, queries), rules_df, waves=waves).collect()
+    assert len(got) == len(queries)
+    assert {r.basket_id: (r.item, r.confidence) for r in got} == {i: brute_recommend(q, rules) for i, q in enumerate(queries)}
+    none = R.recommend_in_waves(baskets_df(spark, queries), rules_df.limit(0), waves=waves).collect()
+    assert {r.item for r in none} == {None}
