@@ -9,7 +9,7 @@ A *line table* has ``line_id`` and ``line`` columns; rows that share a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions.parse import ascii_line, item_set, reason_of, split_values, value_set
@@ -154,22 +154,24 @@ def merge_weighted(*tables: DataFrame) -> DataFrame:
     return compact(union, "weight")
 
 
+def _regrouped(baskets: DataFrame, table: DataFrame, value: str, id_col: str, name: str) -> DataFrame:
+    """Replace each basket's items by their ``value`` in ``table``, ascending; other items are dropped.
+
+    An outer explode and a left join keep every basket, also those left empty.
+    The lookup table is small (frequent items are bounded by total occurrences
+    over the minimum count) and Spark broadcasts it when its size allows.
+    """
+    exploded = baskets.select(id_col, F.explode_outer("items").alias("item"))
+    return exploded.join(table, "item", "left").groupBy(id_col).agg(F.sort_array(F.collect_set(value)).alias(name))
+
+
 def prune_items(baskets: DataFrame, items: DataFrame, id_col: str = "basket_id") -> DataFrame:
     """Keep only the listed items in each basket; baskets left empty stay.
 
-    ``items`` is a one-column table of items (for example the frequent items).
-    The membership test is an equi-join on the exploded basket items; the
-    item side is small (frequent items are bounded by total occurrences over
-    the minimum count) and Spark broadcasts it when its size allows.
+    ``items`` has a column ``item``; ``id_col`` must be unique in ``baskets``.
     """
-    exploded = baskets.select(id_col, F.explode("items").alias("item"))
-    kept = exploded.join(items.select("item").distinct(), "item", "left_semi")
-    regrouped = kept.groupBy(id_col).agg(F.array_sort(F.collect_list("item")).alias("kept"))
-    return (
-        baskets.select(id_col)
-        .join(regrouped, id_col, "left")
-        .select(id_col, F.coalesce("kept", F.array().cast("array<int>")).alias("items"))
-    )
+    listed = items.select("item").distinct().withColumn("_kept", F.col("item"))
+    return _regrouped(baskets, listed, "_kept", id_col, "items")
 
 
 def encode_ranks(baskets: DataFrame, ranked: DataFrame, id_col: str = "basket_id") -> DataFrame:
@@ -178,14 +180,7 @@ def encode_ranks(baskets: DataFrame, ranked: DataFrame, id_col: str = "basket_id
     ``ranked`` has ``item`` and ``rank``.  Every basket keeps a row; a basket
     with no ranked item gets an empty array.
     """
-    exploded = baskets.select(id_col, F.explode("items").alias("item"))
-    joined = exploded.join(ranked.select("item", "rank"), "item")
-    regrouped = joined.groupBy(id_col).agg(F.array_sort(F.array_distinct(F.collect_list("rank"))).alias("r"))
-    return (
-        baskets.select(id_col)
-        .join(regrouped, id_col, "left")
-        .select(id_col, F.coalesce("r", F.array().cast("array<int>")).alias("ranks"))
-    )
+    return _regrouped(baskets, ranked.select("item", "rank"), "rank", id_col, "ranks")
 
 
 def conditional_baskets(baskets: DataFrame, ranked: DataFrame, item: int | None = None) -> DataFrame:
@@ -194,9 +189,12 @@ def conditional_baskets(baskets: DataFrame, ranked: DataFrame, item: int | None
     For each basket and each ranked item ``x`` it holds, the prefix is the
     basket's ranked items that come before ``x`` in rank order.  Equal
     ``(item, prefix)`` pairs are counted; empty prefixes are rows too.
-    ``baskets`` may carry a ``weight`` column.
+    ``baskets`` may carry a ``weight`` column.  With ``item``, only the baskets
+    that hold it are taken apart.
     """
     weight = F.col("weight") if "weight" in baskets.columns else F.lit(1).cast("bigint")
+    if item is not None:
+        baskets = baskets.where(F.array_contains("items", F.lit(int(item)).cast("int")))
     keyed = baskets.select(F.monotonically_increasing_id().alias("_bid"), "items", weight.alias("weight"))
     exploded = keyed.select("_bid", "weight", F.explode("items").alias("item"))
     joined = exploded.join(ranked.select("item", "rank"), "item")
@@ -205,11 +203,41 @@ def conditional_baskets(baskets: DataFrame, ranked: DataFrame, item: int | None
     )
     per_item = ordered.select(
         F.posexplode("o").alias("pos", "x"), F.transform("o", lambda s: s["item"]).alias("all"), "weight"
-    ).select(
-        F.col("x.item").alias("item"),
-        F.slice("all", 1, F.col("pos")).alias("prefix"),
-        "weight",
     )
     if item is not None:
-        per_item = per_item.where(F.col("item") == F.lit(int(item)))
-    return per_item.groupBy("item", "prefix").agg(F.sum("weight").alias("weight"))
+        per_item = per_item.where(F.col("x.item") == F.lit(int(item)))
+    return (
+        per_item.select(F.col("x.item").alias("item"), F.slice("all", 1, F.col("pos")).alias("prefix"), "weight")
+        .groupBy("item", "prefix")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+# Folders that a stored pattern base is divided into.
+PATTERN_BUCKETS = 64
+
+
+def _bucket(item: Column) -> Column:
+    return F.pmod(F.hash(item.cast("int")), F.lit(PATTERN_BUCKETS)).cast("int")
+
+
+def write_conditional_baskets(patterns: DataFrame, path: str) -> None:
+    """Store a conditional pattern base so that a question about one item reads one bucket of it.
+
+    Buckets are folders, and rows lie sorted by item within a file, so Parquet
+    skips what belongs to other items of the bucket.  Rows of one item are
+    spread over several tasks by prefix, so a popular item fills no single one.
+    """
+    bucketed = patterns.withColumn("bucket", _bucket(F.col("item")))
+    spread = bucketed.repartition("bucket", F.pmod(F.hash("prefix"), F.lit(4)))
+    spread.sortWithinPartitions("bucket", "item").write.partitionBy("bucket").parquet(path)
+
+
+def read_conditional_baskets(spark: SparkSession, path: str, item: int | None = None) -> DataFrame:
+    """A stored pattern base, or only the part of one ``item``: ``item, prefix, weight``."""
+    stored = spark.read.schema("item int, prefix array<int>, weight bigint, bucket int").parquet(path)
+    if item is not None:
+        # Worked out here, because a folder is only skipped for a bucket that is known when the query is planned.
+        bucket = spark.range(1).select(_bucket(F.lit(int(item)))).first()[0]
+        stored = stored.where((F.col("bucket") == bucket) & (F.col("item") == int(item)))
+    return stored.drop("bucket")

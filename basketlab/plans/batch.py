@@ -48,8 +48,11 @@ def mine_training(spark: SparkSession, folder: str, min_support: float, max_len:
 
 
 def query_baskets(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
-    """Parsed query baskets ``basket_id, items, ...``; malformed lines left out."""
-    return B.parsed_baskets(B.distinct_lines(T.query_lines(spark, folder)), keep)
+    """Parsed query baskets ``basket_id, items, ...``, written once; malformed lines are left out.
+
+    Unlike training lines, query lines are never delivered twice.
+    """
+    return materialize(B.parsed_baskets(T.query_lines(spark, folder), keep).drop("n_tokens"), "query-baskets")
 
 
 def usable_given_rules(spark: SparkSession, folder: str, need_confidence: bool = True) -> DataFrame:
@@ -117,47 +120,45 @@ def support_threshold(spark: SparkSession, folder: str, min_support: float = 0.0
     return M.support_threshold(baskets.select(F.lit(1).cast("bigint").alias("weight")), min_support)
 
 
-def _frequent_items(spark: SparkSession, folder: str, min_support: float) -> tuple[DataFrame, DataFrame, int]:
+def _frequent_items(spark: SparkSession, folder: str, min_support: float) -> tuple[DataFrame, DataFrame]:
+    """The frequent items, written once, and the distinct baskets with their weights."""
     M.check_support(min_support)
-    baskets = prepared_baskets(spark, folder)
-    n = baskets.count()
-    mc = M.min_count_for(min_support, n)
-    weighted = baskets.select("items", F.lit(1).cast("bigint").alias("weight"))
-    return M.frequent_items(weighted, mc), baskets, n
+    weighted = compacted_baskets(spark, folder)
+    min_count = M.min_count_for(min_support, M.total_weight(weighted))
+    return materialize(M.frequent_items(weighted, min_count), "freq-items"), weighted
 
 
 def frequent_items(spark: SparkSession, folder: str, min_support: float = 0.03) -> DataFrame:
     """Items held by at least the minimum count of training baskets."""
-    freq, _, _ = _frequent_items(spark, folder, min_support)
-    return freq
+    return _frequent_items(spark, folder, min_support)[0]
 
 
 def rank_items(spark: SparkSession, folder: str, min_support: float = 0.03) -> DataFrame:
     """Frequent items ranked from 0 by descending count, ties by item."""
-    freq, _, _ = _frequent_items(spark, folder, min_support)
-    return M.rank_items(materialize(freq, "freq-items"))
+    return M.rank_items(_frequent_items(spark, folder, min_support)[0])
 
 
 def prune_baskets(spark: SparkSession, folder: str, min_support: float = 0.03) -> DataFrame:
     """Query baskets reduced to the items frequent in the training baskets."""
-    freq, _, _ = _frequent_items(spark, folder, min_support)
-    queries = query_baskets(spark, folder).withColumnRenamed("basket_id", "line_id")
-    return B.prune_items(queries, freq, "line_id")
+    freq, _ = _frequent_items(spark, folder, min_support)
+    return B.prune_items(query_baskets(spark, folder).withColumnRenamed("basket_id", "line_id"), freq, "line_id")
 
 
 def encode_baskets(spark: SparkSession, folder: str, min_support: float = 0.03) -> DataFrame:
     """Training baskets as ascending popularity ranks of their frequent items."""
-    freq, baskets, _ = _frequent_items(spark, folder, min_support)
-    ranked = M.rank_items(materialize(freq, "freq-items"))
-    return B.encode_ranks(baskets, ranked)
+    freq, _ = _frequent_items(spark, folder, min_support)
+    return B.encode_ranks(B.training_baskets(T.basket_lines(spark, folder)), M.rank_items(freq))
 
 
 def conditional_baskets(spark: SparkSession, folder: str, min_support: float = 0.03,
                         item: int | None = None) -> DataFrame:
-    """Conditional pattern base of each frequent item (or only ``item``)."""
-    freq, baskets, _ = _frequent_items(spark, folder, min_support)
-    ranked = M.rank_items(materialize(freq, "freq-items"))
-    return B.conditional_baskets(baskets, ranked, item)
+    """Conditional pattern base of each frequent item (or only ``item``).
+
+    To ask about many items one by one, store the whole base with
+    :func:`basketlab.operators.baskets.write_conditional_baskets`.
+    """
+    freq, weighted = _frequent_items(spark, folder, min_support)
+    return B.conditional_baskets(weighted, M.rank_items(freq), item)
 
 
 def top_items_by_month(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -433,7 +434,7 @@ def recommend(spark: SparkSession, folder: str, min_support: float = 0.01) -> Da
 def recommend_with_fallback(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
     """An item for every query line: by the best mined rule, or else the most popular item it lacks."""
     rules, itemsets, _ = _mined_rules(spark, folder, min_support)
-    queries = materialize(query_baskets(spark, folder).select("basket_id", "items"), "queries")
+    queries = query_baskets(spark, folder)
     by_rule = materialize(R.recommend(queries, rules, "basket_id", R.table_bytes(rules)), "by-rule")
     ranked = materialize(
         M.rank_items(itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")), "ranked"
@@ -469,7 +470,7 @@ def recommend_top_k(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per supplied rule, query lines holding its antecedent and lines it applies to."""
     rules = usable_given_rules(spark, folder, need_confidence=False)
-    queries = materialize(query_baskets(spark, folder).select("basket_id", "items"), "queries")
+    queries = query_baskets(spark, folder)
     return R.rule_coverage(queries, rules, R.table_bytes(rules))
 
 
