@@ -122,16 +122,18 @@ def mine_growing(dated: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def count_itemsets(dated: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """How many baskets of its period hold each given itemset: ``period, items, freq``.
+def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
+    """How many baskets hold each given itemset: ``items, freq`` and the ``by`` columns.
 
-    ``itemsets`` has distinct ``period, items``.  Counts are exact however rare
-    an itemset is, and 0 where no basket holds it.
+    ``baskets`` has ``items`` and ``weight``; ``itemsets`` has distinct
+    ``items``.  An itemset is counted among the baskets that agree with it in
+    the ``by`` columns.  Counts are exact however rare an itemset is, and 0
+    where no basket holds it.  Weights may be negative, for baskets that leave.
     """
-    wanted = itemsets.select("period", F.col("items").alias("antecedent"))
-    keyed = dated.withColumn("basket_id", F.monotonically_increasing_id())
-    pairs = R.match_antecedents(keyed, wanted, n_bytes=R.table_bytes(wanted), by=["period"])
-    counted = pairs.groupBy("period", F.col("antecedent").alias("items")).agg(F.sum("weight").alias("freq"))
-    return itemsets.select("period", "items").join(counted, ["period", "items"], "left").select(
-        "period", "items", F.coalesce("freq", F.lit(0)).cast("bigint").alias("freq")
+    wanted = itemsets.select(*by, F.col("items").alias("antecedent"))
+    keyed = baskets.withColumn("basket_id", F.monotonically_increasing_id())
+    pairs = R.match_antecedents(keyed, wanted, n_bytes=R.table_bytes(wanted), by=by)
+    counted = pairs.groupBy(*by, F.col("antecedent").alias("items")).agg(F.sum("weight").alias("freq"))
+    return itemsets.select(*by, "items").join(counted, [*by, "items"], "left").select(
+        *by, "items", F.coalesce("freq", F.lit(0)).cast("bigint").alias("freq")
     )
