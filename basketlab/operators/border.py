@@ -4,7 +4,7 @@ The *border* holds the itemsets that aren't frequent although all their
 non-empty proper subsets are, so an itemset is frequent exactly when it
 contains no border set.  With exact counts for both, a change of the baskets
 only needs the changed baskets to be counted, unless a border set becomes frequent:
-then the sets just above it are new and are counted among all baskets.
+then the sets above it are new, and only the baskets that hold it are mined.
 """
 
 from __future__ import annotations
@@ -14,22 +14,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.operators.mining import mine_weighted
 from basketlab.operators.periods import count_itemsets
+from basketlab.operators.rules import match_antecedents, table_bytes
 from basketlab.session import materialize
 
 
-def joined_candidates(frequent: DataFrame, size: int) -> DataFrame:
-    """Itemsets of ``size`` items all of whose subsets with one item less are in ``frequent``: ``items``."""
-    split = frequent.select(F.slice("items", 1, size - 2).alias("prefix"), F.element_at("items", -1).alias("last"))
-    pairs = split.join(split.withColumnRenamed("last", "next"), "prefix").where("last < next")
-    joined = pairs.select(F.concat("prefix", F.array("last", "next")).alias("items"))
-    if size == 2:
-        return joined
-    parts = joined.select(F.col("items").alias("whole"), F.explode("items").alias("x")).select(
-        "whole", F.array_remove("whole", F.col("x")).alias("items")
+def _with_frequent_parts(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The ``itemsets`` all of whose subsets with one item less are in ``frequent`` (or empty)."""
+    parts = itemsets.select("items", F.explode("items").alias("x")).select(
+        F.col("items").alias("whole"), F.array_remove("items", F.col("x")).alias("items")
     )
-    held = parts.join(frequent.select("items"), "items", "left_semi").groupBy("whole").count()
-    return held.where(F.col("count") == size).select(F.col("whole").alias("items"))
+    held = parts.where("size(whole) > 1").join(frequent.select("items"), "items", "left_semi").groupBy("whole").count()
+    whole = held.where("count = size(whole)").select(F.col("whole").alias("items"))
+    return itemsets.where("size(items) = 1").unionByName(itemsets.join(whole, "items", "left_semi"))
+
+
+def next_candidates(frequent: DataFrame) -> DataFrame:
+    """Itemsets of two or more items all of whose smaller subsets are in ``frequent``: ``items``.
+
+    Two sets that differ in their last item only make a set of one item more;
+    sets of all sizes are joined at once.
+    """
+    split = frequent.select(F.expr("slice(items, 1, size(items) - 1)").alias("prefix"), F.element_at("items", -1).alias("last"))
+    pairs = split.join(split.withColumnRenamed("last", "next"), "prefix").where("last < next")
+    return _with_frequent_parts(pairs.select(F.concat("prefix", F.array("last", "next")).alias("items")), frequent)
 
 
 def updated_border(known: DataFrame | None, change: DataFrame, baskets: Callable[[], DataFrame],
@@ -39,7 +48,7 @@ def updated_border(known: DataFrame | None, change: DataFrame, baskets: Callable
     ``known`` has ``items, freq`` of the last result, if there is one.
     ``change`` has the baskets that came (``weight`` above 0) and left (below
     0) since, and ``min_count`` is the new threshold.  ``baskets`` gives all
-    current baskets; it is only called for itemsets without a known count.
+    current baskets as a written table; it is only called for itemsets without a known count.
     """
     change = materialize(change, "changed-baskets")
     items = change.select(F.explode("items").alias("item"), "weight").groupBy("item").agg(F.sum("weight").alias("freq"))
@@ -49,26 +58,28 @@ def updated_border(known: DataFrame | None, change: DataFrame, baskets: Callable
     else:
         added = count_itemsets(change, known.where("size(items) > 1"), by=()).unionByName(singles)
         counts = known.select("items", "freq").unionByName(added).groupBy("items").agg(F.sum("freq").alias("freq"))
-    counts = materialize(counts, "known-itemsets")
-
-    levels, size, everything = [], 1, None
-    found = counts.where("size(items) = 1 AND freq > 0")
-    while True:
-        common = F.col("freq") >= max(int(min_count), 1)
-        levels.append(found.withColumn("status", F.when(common, "frequent").otherwise("border")))
-        frequent = found.where(common)
-        if frequent.count() <= size:
-            break  # a larger itemset needs all of its subsets of this size
-        size += 1
-        candidates = materialize(joined_candidates(frequent, size), "candidates")
-        missing = materialize(candidates.join(counts, "items", "left_anti"), "uncounted")
-        found = counts.join(candidates, "items", "left_semi")
-        if not missing.isEmpty():
-            everything = baskets() if everything is None else everything
-            found = found.unionByName(count_itemsets(everything, missing, by=()))
-        found = materialize(found, "counted")
-
-    result = levels[0]
-    for level in levels[1:]:
-        result = result.unionByName(level)
-    return result
+    counts = materialize(counts.where("freq > 0 OR size(items) > 1"), "known-itemsets")
+
+    least = max(int(min_count), 1)
+    common = F.col("freq") >= least
+
+    def uncounted() -> DataFrame:
+        candidates = next_candidates(counts.where(common))
+        return materialize(candidates.join(counts, "items", "left_anti"), "uncounted")
+
+    missing = uncounted()
+    if not missing.isEmpty():
+        everything = baskets().withColumn("basket_id", F.monotonically_increasing_id())
+        counted = materialize(count_itemsets(everything, missing, by=()), "counted")
+        counts = counts.unionByName(counted)
+        promoted = counted.where(common).select(F.col("items").alias("antecedent"))
+        if not promoted.isEmpty():
+            # All other new itemsets contain one of these, so the baskets that hold one have their whole counts.
+            holding = match_antecedents(everything, promoted, n_bytes=table_bytes(promoted)).select("basket_id").distinct()
+            larger = mine_weighted(everything.join(holding, "basket_id", "left_semi").select("items", "weight"), least)
+            counts = counts.unionByName(materialize(larger.join(counts, "items", "left_anti"), "larger-itemsets"))
+            counts = counts.unionByName(materialize(count_itemsets(everything, uncounted(), by=()), "counted"))
+    frequent = counts.where(common)
+    border = _with_frequent_parts(counts.where(~common), frequent)
+    status = lambda name: F.lit(name).alias("status")
+    return frequent.select("*", status("frequent")).unionByName(border.select("*", status("border")))

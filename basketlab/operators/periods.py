@@ -131,7 +131,7 @@ def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] =
     where no basket holds it.  Weights may be negative, for baskets that leave.
     """
     wanted = itemsets.select(*by, F.col("items").alias("antecedent"))
-    keyed = baskets.withColumn("basket_id", F.monotonically_increasing_id())
+    keyed = baskets.select(*by, "items", "weight", F.monotonically_increasing_id().alias("basket_id"))
     pairs = R.match_antecedents(keyed, wanted, n_bytes=R.table_bytes(wanted), by=by)
     counted = pairs.groupBy(*by, F.col("antecedent").alias("items")).agg(F.sum("weight").alias("freq"))
     return itemsets.select(*by, "items").join(counted, [*by, "items"], "left").select(

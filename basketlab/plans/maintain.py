@@ -84,7 +84,7 @@ def maintain_itemsets(spark: SparkSession, weighted: DataFrame, state: str, min_
     return maintained_itemsets(spark, state)
 
 
-def run_maintain_itemsets_job(spark: SparkSession, folder: str, min_support: float = 0.01, runs: int = 3) -> DataFrame:
+def run_maintain_itemsets_job(spark: SparkSession, folder: str, min_support: float = 0.01, runs: int = 2) -> DataFrame:
     """All store batches of a folder, taken in over several runs in order of their load times."""
     state = scratch_path(spark, "maintained-itemsets")
     weighted = T.weighted_baskets(spark, folder)
