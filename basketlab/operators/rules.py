@@ -96,6 +96,24 @@ def rule_metrics(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     )
 
 
+def without_redundant(rules: DataFrame) -> DataFrame:
+    """Drop rules that never decide a recommendation.
+
+    A rule is redundant if another with its consequent needs only some of its
+    items and is at least as confident.  Antecedents are matched like baskets,
+    among the rules of one consequent.  ``rules`` must be a written table of distinct rules.
+    """
+    as_baskets = rules.select(
+        "consequent", F.col("antecedent").alias("items"), F.col("confidence").alias("own"),
+        F.size("antecedent").alias("n_items"), F.monotonically_increasing_id().alias("basket_id"),
+    )
+    wider = match_antecedents(
+        as_baskets, rules.select("antecedent", "consequent", "confidence"), n_bytes=table_bytes(rules), by=["consequent"]
+    ).where((F.size("antecedent") < F.col("n_items")) & (F.col("confidence") >= F.col("own")))
+    redundant = wider.select("consequent", F.col("items").alias("antecedent")).distinct()
+    return rules.join(redundant, ["consequent", "antecedent"], "left_anti")
+
+
 def clean_rules(rules: DataFrame, need_confidence: bool = True) -> DataFrame:
     """Supplied rules as usable rules: antecedent as a set, NULLs dropped."""
     cond = F.col("consequent").isNotNull()

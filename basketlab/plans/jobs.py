@@ -18,6 +18,7 @@ from basketlab.operators import mining as M
 from basketlab.operators import rules as R
 from basketlab.session import materialize, path_exists, remove_materialized, scratch_path
 from basketlab.sources import tables as T
+from basketlab.sources.releases import move_together, publish_release, read_release
 from basketlab.sources.text import (
     itemset_lines,
     parse_itemset_lines,
@@ -185,9 +186,9 @@ def basket_files_job(spark: SparkSession, training: str, queries: str, itemsets_
     """From folders of basket files to itemset and recommendation files.
 
     Mines every training line, then writes the frequent itemsets in string
-    order and one recommended item (or 0) per query line.  A malformed line in
-    either folder, or an output folder that exists, fails the job before
-    anything is written.  Returns the written lines as ``output, pos, line``.
+    order and one recommended item (or 0) per query line.  Both outputs appear
+    together, or neither: a malformed line, an output folder that exists or a
+    failed write leaves nothing visible.  Returns the written lines as ``output, pos, line``.
     """
     M.check_support(min_support)
     for dst in (itemsets_dst, recommendations_dst):
@@ -204,13 +205,37 @@ def basket_files_job(spark: SparkSession, training: str, queries: str, itemsets_
     itemsets = materialize(M.mine_weighted(weighted, min_count, materialized=True), "itemsets")
     rules = materialize(R.all_rules(itemsets), "rules")
     recs = materialize(R.recommend(baskets[1], rules, "basket_id", R.table_bytes(rules)), "recs")
-    write_recommendations(recs, recommendations_dst, "basket_id")
-    written = read_lines(spark, recommendations_dst).select(F.col("line_id").alias("pos"), "line")
-    return (
-        _write_and_read_back(_rendered(itemsets, with_freq=False), itemsets_dst)
-        .select(F.lit("itemsets").alias("output"), "pos", "line")
-        .unionByName(written.select(F.lit("recommendations").alias("output"), "pos", "line"))
-    )
+    # Beside their final places, so that moving them is a rename within one file system.
+    mark = scratch_path(spark, "staged").rsplit("/", 1)[-1]
+    staged = {f"{dst.rstrip('/')}.{mark}": dst for dst in (itemsets_dst, recommendations_dst)}
+    first, second = staged
+    write_lines(_rendered(itemsets, with_freq=False), first)
+    write_recommendations(recs, second, "basket_id")
+    move_together(spark, staged)
+    outputs = [
+        read_lines(spark, dst).select(F.lit(name).alias("output"), F.col("line_id").alias("pos"), "line")
+        for name, dst in (("itemsets", itemsets_dst), ("recommendations", recommendations_dst))
+    ]
+    return outputs[0].unionByName(outputs[1])
+
+
+def publish_model_job(spark: SparkSession, lines: DataFrame, path: str, min_support: float = 0.01) -> DataFrame:
+    """Mine every line that parses and publish the model for serving as one release in ``path``.
+
+    A release has ``items`` (ranked), ``itemsets`` and ``rules`` without
+    redundant ones, which give every basket the same recommendation as all
+    rules.  Readers see the earlier release until the new one is whole.
+    Returns the published rules as ``antecedent, consequent, confidence``.
+    """
+    M.check_support(min_support)
+    weighted = materialize(B.compact(B.training_baskets(lines)), "compacted")
+    min_count = M.min_count_for(min_support, M.total_weight(weighted))
+    itemsets = materialize(M.mine_weighted(weighted, min_count, materialized=True), "itemsets")
+    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    rules = materialize(R.all_rules(itemsets).select("antecedent", "consequent", "confidence"), "rules")
+    tables = {"items": M.rank_items(singles), "itemsets": itemsets, "rules": R.without_redundant(rules)}
+    publish_release(path, tables)
+    return read_release(spark, path, "rules").select("antecedent", "consequent", "confidence")
 
 
 def rescore_rules_job(spark: SparkSession, lines: DataFrame, rules: DataFrame, dst: str, quarantine: str) -> DataFrame:
@@ -543,6 +568,11 @@ def run_recommend_given_rules_job(spark: SparkSession, folder: str) -> DataFrame
                                      scratch_path(spark, "given-recs"))
 
 
+def run_publish_model_job(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
+    """The model of all training lines, published in a fresh folder."""
+    return publish_model_job(spark, T.basket_lines(spark, folder), scratch_path(spark, "model"), min_support)
+
+
 def run_rescore_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """The supplied rules with their confidence over all training lines."""
     return rescore_rules_job(spark, T.basket_lines(spark, folder), T.given_rules(spark, folder),

@@ -7,8 +7,12 @@ from itertools import combinations
 
 import pytest
 
-from basketlab.plans.jobs import MalformedLineError, basket_files_job, rescore_rules_job
+from basketlab.operators import rules as R
+from basketlab.plans import jobs
+from basketlab.plans.jobs import MalformedLineError, basket_files_job, publish_model_job, rescore_rules_job
 from basketlab.session import path_exists, scratch_path
+from basketlab.sources.releases import move_together, publish_release, read_release
+from test_rules import brute_recommend
 
 # Lines made up for the tests.
 TRAINING = ["1 2 3", "1 2", "2 3 1", "4", "1 2 4", "3", "2 1", "5 5 1"]
@@ -49,6 +53,59 @@ def test_a_malformed_line_writes_nothing(spark):
     assert not any(path_exists(spark, path) for path in out)
 
 
+def test_a_failed_write_leaves_nothing_visible(spark, monkeypatch):
+    out = [scratch_path(spark, "itemsets"), scratch_path(spark, "recommendations")]
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(jobs, "write_recommendations", fail)
+    with pytest.raises(OSError):
+        basket_files_job(spark, written(spark, TRAINING), written(spark, QUERIES), *out, min_support=0.2)
+    assert not any(path_exists(spark, path) for path in out)
+
+
+def test_folders_move_together_or_not_at_all(spark):
+    first, second, taken = (written(spark, [name]) for name in ("first", "second", "taken"))
+    target = scratch_path(spark, "target")
+    with pytest.raises(FileExistsError):
+        move_together(spark, {first: target, second: taken})
+    assert path_exists(spark, first) and path_exists(spark, second) and not path_exists(spark, target)
+    move_together(spark, {first: target})
+    assert [r[0] for r in spark.read.text(target).collect()] == ["first"]
+
+
+def test_readers_see_the_earlier_release_until_the_next_is_whole(spark):
+    path, numbers = scratch_path(spark, "releases"), lambda n: spark.range(n)
+    with pytest.raises(FileNotFoundError):
+        read_release(spark, path, "a")
+    publish_release(path, {"a": numbers(1), "b": numbers(2)})
+    broken = spark.sql("SELECT raise_error('stopped') AS id")
+    with pytest.raises(Exception, match="stopped"):
+        publish_release(path, {"a": numbers(3), "b": broken})
+    assert [read_release(spark, path, name).count() for name in "ab"] == [1, 2]
+    publish_release(path, {"a": numbers(5), "b": numbers(6)})
+    assert [read_release(spark, path, name).count() for name in "ab"] == [5, 6]
+
+
+def test_published_rules_recommend_what_all_rules_do(spark):
+    lines = spark.createDataFrame([*enumerate(TRAINING * 3 + ["1 2 3 4", "2 4", "3 4 5"])], "line_id bigint, line string")
+    path = scratch_path(spark, "model")
+    as_rules = lambda table: {(tuple(r.antecedent), r.consequent): r.confidence for r in table.collect()}
+    kept = as_rules(publish_model_job(spark, lines, path, 0.05))
+    every = as_rules(R.all_rules(read_release(spark, path, "itemsets")))
+    assert kept == {
+        (a, x): c for (a, x), c in every.items()
+        if not any(y == x and set(b) < set(a) and d >= c for (b, y), d in every.items())
+    }
+    assert 0 < len(kept) < len(every)
+    for n in range(6):
+        for basket in combinations([1, 2, 3, 4, 5], n):
+            assert brute_recommend(basket, kept) == brute_recommend(basket, every)
+    ranks = {r["item"]: r["rank"] for r in read_release(spark, path, "items").collect()}
+    assert ranks[1] == 0 and sorted(ranks.values()) == list(range(len(ranks)))
+
+
 def test_rules_get_the_confidence_they_have(spark):
     lines = spark.createDataFrame([*enumerate(TRAINING), (0, TRAINING[0]), (99, "1  2")], "line_id bigint, line string")
     rules = spark.createDataFrame(
