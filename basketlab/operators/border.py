@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.operators.mining import mine_weighted
+from basketlab.operators.mining import item_counts, mine_weighted, total_weight
 from basketlab.operators.periods import count_itemsets
 from basketlab.operators.rules import match_antecedents, table_bytes
 from basketlab.session import materialize
@@ -83,3 +83,25 @@ def updated_border(known: DataFrame | None, change: DataFrame, baskets: Callable
     border = _with_frequent_parts(counts.where(~common), frequent)
     status = lambda name: F.lit(name).alias("status")
     return frequent.select("*", status("frequent")).unionByName(border.select("*", status("border")))
+
+
+def mine_by_sample(weighted: DataFrame, sample: DataFrame, min_count: int, slack: float = 0.8) -> tuple[DataFrame, bool]:
+    """Frequent itemsets with exact counts, found in a sample and proved in one pass over all baskets.
+
+    The sample is mined at ``slack`` times the threshold, which makes it
+    unlikely that a frequent itemset is missed.  Then all baskets count what
+    was found, and its border (Toivonen, "Sampling large databases for
+    association rules").  If no border set is frequent, nothing was missed
+    and the second value is True.  Otherwise the result lacks itemsets
+    above that border set, and all baskets need to be mined.
+    Both tables have ``items`` and ``weight`` and should be written tables.
+    """
+    least = max(int(min_count), 1)
+    share = total_weight(sample) / max(total_weight(weighted), 1)
+    guessed = materialize(mine_weighted(sample, int(slack * least * share), materialized=True).select("items"), "guessed")
+    above = next_candidates(guessed).join(guessed, "items", "left_anti")
+    wanted = materialize(guessed.where("size(items) > 1").unionByName(above), "sets-to-prove")
+    singles = item_counts(weighted).select(F.array("item").alias("items"), "freq")
+    counts = singles.unionByName(count_itemsets(weighted, wanted, by=()))
+    found = materialize(counts.where(F.col("freq") >= least), "proved-itemsets")
+    return found, found.join(guessed, "items", "left_anti").isEmpty()

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from basketlab.operators import baskets as B
 from basketlab.operators import mining as M
 from basketlab.operators import rules as R
-from basketlab.plans.batch import prepared_baskets, query_baskets
+from basketlab.operators.border import mine_by_sample
+from basketlab.plans.batch import compacted_baskets, prepared_baskets, query_baskets
 from basketlab.session import materialize
 from basketlab.sources import tables as T
 
@@ -121,6 +122,21 @@ def sampled_frequent_itemsets(spark: SparkSession, folder: str, fraction: float
     )
 
 
+def frequent_itemsets_by_sample(spark: SparkSession, folder: str, min_support: float = 0.01, fraction: float = 0.1,
+                                seed: int = 810) -> DataFrame:
+    """The exact frequent itemsets, mined in a sample of the lines and proved in one pass over all of them.
+
+    Where the sample missed an itemset, all lines are mined after all.
+    """
+    M.check_support(min_support)
+    lines = T.basket_lines(spark, folder).select("line_id", "line")
+    weighted = compacted_baskets(spark, folder)
+    sample = materialize(B.compact(B.training_baskets(B.sample_by_hash(lines, fraction, seed))), "sample")
+    min_count = M.min_count_for(min_support, M.total_weight(weighted))
+    itemsets, complete = mine_by_sample(weighted, sample, min_count)
+    return itemsets if complete else M.mine_weighted(weighted, min_count, materialized=True)
+
+
 def tune_rule_thresholds(spark: SparkSession, folder: str,
                          supports: tuple[float, ...] = (0.005, 0.01, 0.02, 0.05),
                          confidences: tuple[float, ...] = (0.0, 0.05, 0.1, 0.2, 0.3)) -> DataFrame:
