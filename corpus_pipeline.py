@@ -45,14 +45,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that the sources meet their target weights."""
-    chosen = mix_documents(docs, cycling_weights(docs)).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("repeats").cast("int").alias("_repeats")
-    )
-    return (
-        docs.join(chosen.where("_repeats > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_repeats")))
-        .select(*[docs[c] for c in docs.columns])
-    )
+    chosen = mix_documents(docs, cycling_weights(docs)).groupBy("doc_id").agg(F.max("repeats").cast("int").alias("repeats"))
+    chosen = chosen.where("repeats > 0")
+    copies = F.array_repeat(F.struct(*[docs[c] for c in docs.columns]), chosen["repeats"])
+    joined = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"]))
+    return joined.select(F.explode(copies).alias("copy")).select("copy.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
