@@ -93,7 +93,8 @@ def _decode(code: Column) -> Column:
     return (code % F.lit(_SHIFT) - F.lit(_BIAS)).cast("int")
 
 
-def _code(rank: Column, item: Column) -> Column:
+def item_code(rank: Column, item: Column) -> Column:
+    """One positive number for an item and its rank; less frequent items have larger ones."""
     return rank.cast("bigint") * F.lit(_SHIFT) + (item.cast("bigint") + F.lit(_BIAS))
 
 
@@ -128,7 +129,7 @@ def _encode(weighted: DataFrame, keep: DataFrame | None, ranked: DataFrame, n_ra
     Items are exploded, joined with their codes and regrouped.
     """
     keyed = weighted.select(F.monotonically_increasing_id().alias("_bid"), "group", "items", "weight")
-    codes = ranked.select("item", _code(F.col("rank"), F.col("item")).alias("code"))
+    codes = ranked.select("item", item_code(F.col("rank"), F.col("item")).alias("code"))
     exploded = keyed.select("_bid", "group", "weight", F.explode("items").alias("item"))
     if keep is not None:
         exploded = exploded.join(keep, ["group", "item"], "left_semi")
@@ -163,6 +164,12 @@ def prefix_rows(weighted: DataFrame, ranked: DataFrame, n_ranked: int) -> DataFr
     return _first_rows(_encode(weighted, None, ranked, n_ranked)).where(F.size("rest") > 0)
 
 
+def encoded_baskets(weighted: DataFrame, ranked: DataFrame, n_ranked: int) -> DataFrame:
+    """Baskets cut to the ranked items: ``codes, weight``, with the least frequent item first."""
+    one_group = weighted.select(F.lit(0).alias("group"), "items", "weight")
+    return _encode(one_group, None, ranked, n_ranked).select("codes", "weight")
+
+
 def decoded_items(codes: Column) -> Column:
     """The items of an array of codes, ascending."""
     return F.array_sort(F.transform(codes, _decode))
@@ -285,7 +292,7 @@ def mine_grouped(
     first = _first_rows(_encode(source, keep, ranked, n_items))
     if anchors is not None:
         anchor_codes = ranked.join(_anchor_table(spark, anchors), "item", "left_semi").select(
-            _code(F.col("rank"), F.col("item")).alias("code")
+            item_code(F.col("rank"), F.col("item")).alias("code")
         )
         first = first.join(
             maybe_broadcast(anchor_codes, n_items, 16), F.col("prefix")[0] == F.col("code"), "left_semi"

@@ -15,6 +15,7 @@ from basketlab.functions.parse import item_set
 from basketlab.operators import baskets as B
 from basketlab.operators import mining as M
 from basketlab.operators import rules as R
+from basketlab.operators.closed import closed_weighted
 from basketlab.operators.ranking import row_positions, top_per_group
 from basketlab.session import materialize
 from basketlab.sources import tables as T
@@ -239,16 +240,20 @@ def format_itemsets(spark: SparkSession, folder: str, min_support: float = 0.01)
     return ordered.select("items", text.alias("text"))
 
 
+def _closed(spark: SparkSession, folder: str, min_support: float) -> DataFrame:
+    M.check_support(min_support)
+    weighted = compacted_baskets(spark, folder)
+    return closed_weighted(weighted, M.min_count_for(min_support, M.total_weight(weighted)))
+
+
 def closed_itemsets(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
     """Frequent itemsets that no proper superset matches in count."""
-    itemsets = materialize(frequent_itemsets(spark, folder, min_support), "itemsets")
-    return M.closed_itemsets(itemsets)
+    return _closed(spark, folder, min_support).drop("maximal")
 
 
 def maximal_itemsets(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
     """Frequent itemsets with no frequent proper superset."""
-    itemsets = materialize(frequent_itemsets(spark, folder, min_support), "itemsets")
-    return M.maximal_itemsets(itemsets)
+    return _closed(spark, folder, min_support).where("maximal").drop("maximal")
 
 
 def weighted_itemsets(spark: SparkSession, folder: str, min_count: int | None = None,
