@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -32,6 +34,10 @@ MAX_REPEATED = 50
 MAX_UNLIKE = 20
 # Windows that stand for a line.  Near copies share at least one of them.
 SAMPLES = 8
+# Bits for each window in the filter of common windows, and the most it may have (32 MB).
+# A full filter lets more windows pass to the exact join after it; none is lost.
+BITS_EACH = 16
+MOST_BITS = 1 << 28
 # A document must keep at least this share of its words.
 MIN_LEFT = 0.5
 
@@ -106,6 +112,42 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _filter_bits(marks: DataFrame, bits: int) -> bytes:
+    """A bitmap with the lowest bits of each number in ``marks`` (column ``_mark``) set."""
+    place = F.col("_mark").bitwiseAND(F.lit(bits - 1)) + 1
+    parts = marks.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    whole = bytearray(bits // 8)
+    for part, some in parts.toLocalIterator():
+        whole[(part - 1) * len(some) : part * len(some)] = some
+    return bytes(whole)
+
+
+def _passing(batches: Iterator[pa.RecordBatch], bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The marks of each line that are in the bitmap: ``_line, _mark``."""
+    bits = np.frombuffer(bitmap.value, "u1")
+    for batch in batches:
+        marks = batch["_marks"].flatten().to_numpy()
+        place = marks & (len(bits) * 8 - 1)
+        found = np.flatnonzero(bits[place >> 3] >> (place & 7).astype("u1") & 1)
+        lines = batch["_line"].to_numpy()[found // SAMPLES]
+        yield pa.RecordBatch.from_arrays([pa.array(lines), pa.array(marks[found])], names=["_line", "_mark"])
+
+
+def edited_lines(rest: DataFrame, held: DataFrame, n_common: int) -> DataFrame:
+    """The lines in ``rest`` that share a window sample with a common line in ``held``: ``_line``."""
+    marks = F.transform("_samples", lambda sample, k: F.xxhash64("_host", k, sample)).alias("_marks")
+    common = materialize(
+        held.groupBy("_line").agg(F.first(marks).alias("_marks")).select(F.explode("_marks").alias("_mark")).distinct(),
+        "common-windows",
+    )
+    bits = min(MOST_BITS, 1 << max(15, (BITS_EACH * SAMPLES * n_common).bit_length()))
+    bitmap = rest.sparkSession.sparkContext.broadcast(_filter_bits(common, bits))
+    passing = rest.select("_line", marks).mapInArrow(partial(_passing, bitmap=bitmap), "_line bigint, _mark bigint")
+    return passing.join(common, "_mark", "left_semi").select("_line").distinct()
+
+
 def _kinds(rest: DataFrame) -> DataFrame:
     """A number for each document in ``rest`` that like documents of its host share: ``_row, _kind``.
 
@@ -125,12 +167,9 @@ def boilerplate_lines(lines: DataFrame, max_unlike: int) -> DataFrame:
     )
     held = lines.join(common, "_line")
     rest = lines.join(common, "_line", "left_anti")
-    sampled = lambda some: some.select("_row", "_line", "_host", F.posexplode("_samples").alias("_k", "_sample")).select(
-        "_row", "_line", F.xxhash64("_host", "_k", "_sample").alias("_mark")
-    )
     # An edited common line is no text of the document's own.
-    edited = sampled(rest).join(sampled(held).select("_mark").distinct(), "_mark").select("_row", "_line").distinct()
-    kinds = _kinds(rest.join(edited, ["_row", "_line"], "left_anti"))
+    edited = materialize(edited_lines(rest, held, common.count()), "edited-lines")
+    kinds = _kinds(rest.join(edited, "_line", "left_anti"))
     # Documents with nothing left count as one.
     return (
         held.select("_row", "_line").join(kinds, "_row", "left")
