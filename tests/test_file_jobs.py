@@ -119,3 +119,12 @@ def test_rules_get_the_confidence_they_have(spark):
         ((), 1, None, 8, 6, 0.75), ((1, 2), 3, 0.7, 5, 2, 0.4), ((3,), 2, 0.1, 3, 2, 2 / 3), ((8,), 1, 0.9, 0, 0, None)
     ]
     assert sorted(r["rule_id"] for r in spark.read.parquet(quarantine).collect()) == [5, 6]
+
+
+def test_many_lines_are_rescored_without_pairing_them_with_rules(spark, monkeypatch):
+    monkeypatch.setattr("basketlab.operators.rules.match_antecedents", None)
+    # Made-up lines: every one holds the antecedent of every rule.
+    lines = spark.range(20_000).selectExpr("id AS line_id", "concat('1 2 ', 3 + id) AS line")
+    rules = spark.range(20_000).selectExpr("id AS rule_id", "array(1, 2) AS antecedent", "int(id + 3) AS consequent", "0.5D AS confidence")
+    rows = rescore_rules_job(spark, lines, rules, scratch_path(spark, "rescored"), scratch_path(spark, "quarantine"))
+    assert [tuple(r) for r in rows.groupBy("n_antecedent", "n_both").count().collect()] == [(20_000, 1, 20_000)]
