@@ -172,3 +172,29 @@ def test_waves_give_the_same_answers(spark, waves):
     assert {r.basket_id: (r.item, r.confidence) for r in got} == {i: brute_recommend(q, rules) for i, q in enumerate(queries)}
     none = R.recommend_in_waves(baskets_df(spark, queries), rules_df.limit(0), waves=waves).collect()
     assert {r.item for r in none} == {None}
+
+
+def test_repeated_rules_are_matched_once_and_returned_each(spark, monkeypatch):
+    monkeypatch.setattr(R, "RULES_PER_ROW", 4)
+    rules = spark.createDataFrame(
+        [(i, [1], 2 + i % 2, None if i == 5 else i / 10) for i in range(10)] + [(10, [], 9, 0.5), (11, [1, 3], 9, 0.5)],
+        "rule_id bigint, antecedent array<int>, consequent int, confidence double",
+    )
+    matched = []
+    match = R.match_antecedents
+    monkeypatch.setattr(R, "match_antecedents", lambda *a, **k: matched.append(match(*a, **k)) or matched[-1])
+    got = R.match_rules(baskets_df(spark, [[1], [1, 3], [4]], "line_id"), rules).collect()
+    want = [(0, i, 2 + i % 2, None if i == 5 else i / 10) for i in range(10)] + [(b, 10, 9, 0.5) for b in range(3)]
+    want += [(1, i, 2, i / 10) for i in range(0, 10, 2)] + [(1, 11, 9, 0.5)]
+    order = lambda r: (r[0], r[1])
+    assert sorted(map(tuple, got), key=order) == sorted(want, key=order)
+    assert matched[0].count() < len(got)
+
+
+def test_baskets_in_one_file_are_matched_in_many_tasks(spark):
+    baskets = spark.range(4000, numPartitions=1).select(F.col("id").alias("basket_id"), F.array(F.lit(1)).alias("items"))
+    rules = spark.createDataFrame([([1], 2, 0.5)], "antecedent array<int>, consequent int, confidence double")
+    pairs = R.match_antecedents(baskets, rules, n_bytes=R.table_bytes(rules))
+    rows = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 4000
+    assert max(rows) < 1000
