@@ -469,7 +469,7 @@ def recommend_top_k(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` best distinct items per query line from the supplied rules."""
     rules = usable_given_rules(spark, folder)
     queries = query_baskets(spark, folder)
-    return R.recommend_top_k(queries, rules, k, "basket_id", R.table_bytes(rules)).withColumnRenamed("basket_id", "line_id")
+    return R.recommend_top_k_in_waves(queries, rules, k).withColumnRenamed("basket_id", "line_id")
 
 
 def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -198,3 +198,28 @@ def test_baskets_in_one_file_are_matched_in_many_tasks(spark):
     rows = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows) == 4000
     assert max(rows) < 1000
+
+
+@pytest.mark.parametrize("first_wave", [5, 1000])
+def test_top_k_in_waves_gives_the_same_items(spark, monkeypatch, first_wave):
+    monkeypatch.setattr(R, "FIRST_WAVE", first_wave)
+    monkeypatch.setattr(R, "WAVE_GROWTH", 3)
+    rnd = random.Random(16)
+    rules = [(sorted(rnd.sample(range(9), rnd.randint(0, 3))), rnd.randrange(9), rnd.randint(1, 9) / 10) for _ in range(70)]
+    rules_df = spark.createDataFrame(rules, "antecedent array<int>, consequent int, confidence double")
+    queries = [sorted(rnd.sample(range(9), rnd.randint(0, 8))) for _ in range(60)]
+    want = []
+    for i, basket in enumerate(queries):
+        scores = {}
+        for antecedent, item, confidence in rules:
+            if set(antecedent) <= set(basket) and item not in basket:
+                scores[item] = max(confidence, scores.get(item, 0))
+        best = sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:3]
+        want += [(i, rank, item, score) for rank, (item, score) in enumerate(best, 1)]
+    got = R.recommend_top_k_in_waves(baskets_df(spark, queries), rules_df, 3).collect()
+    assert sorted(map(tuple, got)) == want
+    met = []
+    monkeypatch.setattr(R, "recommend_top_k", lambda b, *a, f=R.recommend_top_k: met.append(b.count()) or f(b, *a))
+    R.recommend_top_k_in_waves(baskets_df(spark, queries), rules_df, 3)
+    assert met[0] == 60
+    assert met[-1] < 60 or first_wave == 1000
