@@ -483,7 +483,7 @@ def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How often the top supplied-rule recommendation is the item added next."""
     rules = usable_given_rules(spark, folder)
     labeled = query_baskets(spark, folder, ["next_item"]).where(F.col("next_item").isNotNull())
-    recs = R.recommend(labeled.select("basket_id", "items"), rules, "basket_id", R.table_bytes(rules))
+    recs = R.recommend_in_waves(labeled, rules)
     return hit_rate(recs.join(labeled.select("basket_id", "next_item"), "basket_id"))
 
 
