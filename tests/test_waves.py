@@ -9,6 +9,7 @@ import pytest
 from basketlab.operators import rules as R
 from basketlab.plans import batch
 from basketlab.sources import tables as T
+from basketlab.streaming import jobs as S
 
 
 @pytest.fixture()
@@ -34,3 +35,10 @@ def met(monkeypatch):
 def test_hit_rate(spark, folder, met):
     assert tuple(batch.recommendation_hit_rate(spark, folder).first()) == (4, 4, 3, 0.75, 0.75)
     assert met == [4, 1]
+
+
+def test_stream_answers(spark, folder, met):
+    got = S.recommendations(spark, f"{folder}/query_lines.parquet", T.given_rules(spark, folder), f"{folder}/answers",
+                            f"{folder}/checkpoint").collect()
+    assert {r["line_id"]: r["item"] for r in got} == {i: 3 if i < 6 else 8 for i in range(8)}
+    assert met == [8, 2]
