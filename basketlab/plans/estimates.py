@@ -144,15 +144,15 @@ def tune_rule_thresholds(spark: SparkSession, folder: str,
 
     Itemsets are mined once at the lowest support; the rules of a higher
     support are those whose itemset count reaches its minimum count.  Every
-    labelled query basket is matched once against all rules, and each
-    matched rule is fanned out to the settings it survives, so the grid costs
-    one shuffle.  Returns ``min_support, min_confidence, n_rules, n_labeled,
+    labelled query basket is matched once against all rules and keeps its best
+    rule for each support; a setting's recommendation is that rule, if it is
+    confident enough.  Returns ``min_support, min_confidence, n_rules, n_labeled,
     n_hits, hit_rate, chosen``; ``chosen`` marks the best hit rate (ties to
     the higher support, then the higher confidence: fewer rules).
     """
     for s in supports:
         M.check_support(s)
-    weighted = materialize(B.compact(prepared_baskets(spark, folder).select("items")), "compacted")
+    weighted = compacted_baskets(spark, folder)
     n = M.total_weight(weighted)
     grid = [(i, float(s), M.min_count_for(s, n), float(c))
             for i, (s, c) in enumerate((s, c) for s in supports for c in confidences)]
@@ -171,19 +171,19 @@ def tune_rule_thresholds(spark: SparkSession, folder: str,
     n_labeled = labeled.count()
     pairs = R.match_antecedents(labeled.select("basket_id", "items"), rules, "basket_id", R.table_bytes(rules))
     applying = pairs.where(~F.array_contains("items", F.col("consequent")))
-    fanned = applying.select(
-        "basket_id",
-        "consequent",
-        "confidence",
-        F.explode(F.filter(grid_col, lambda g: (F.col("n_rule") >= g["mc"]) & (F.col("confidence") >= g["c"])))
-        .alias("s"),
-    )
-    best = fanned.groupBy("basket_id", F.col("s.g").alias("g")).agg(
-        F.min(F.struct((-F.col("confidence")).alias("neg"), F.col("consequent").alias("item"))).alias("o")
+    # The best rule of a support is also the best of those above a confidence, if it is above it.
+    offer = F.struct((-F.col("confidence")).alias("neg"), F.col("consequent").alias("item"))
+    counts_needed = sorted({mc for _, _, mc, _ in grid})
+    best = applying.groupBy("basket_id").agg(
+        *[F.min(F.when(F.col("n_rule") >= mc, offer)).alias(f"best_{mc}") for mc in counts_needed]
     )
+    hit = [
+        F.when((F.col(f"best_{mc}.item") == F.col("next_item")) & (-F.col(f"best_{mc}.neg") >= c), F.lit(i))
+        for i, _, mc, c in grid
+    ]
     hits = (
         best.join(labeled.select("basket_id", "next_item"), "basket_id")
-        .where(F.col("o.item") == F.col("next_item"))
+        .select(F.explode(F.array_compact(F.array(*hit))).alias("g"))
         .groupBy("g")
         .agg(F.count(F.lit(1)).alias("n_hits"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +82,18 @@ def test_tuning_marks_one_best_setting(spark, folder):
     # A higher threshold never keeps more rules.
     by = {(r["min_support"], r["min_confidence"]): r["n_rules"] for r in rows}
     assert by[(0.02, 0.2)] <= by[(0.01, 0.2)] <= by[(0.01, 0.0)]
+
+
+def test_tuning_keeps_one_row_for_each_matched_rule(spark, tmp_path):
+    """Settings of the grid are told apart after the best rules are known, not for every matched rule."""
+    now = datetime(2026, 1, 1)
+    lines = [(i, "f", i, "1 2 3" if i % 2 else "1 2", now) for i in range(20)]
+    queries = [(i, "f", i, "1", now, 2 if i < 3 else 3) for i in range(5)]
+    spark.createDataFrame(lines, T.BASKET_LINES_SCHEMA).write.parquet(str(tmp_path / "basket_lines.parquet"))
+    spark.createDataFrame(queries, T.QUERY_LINES_SCHEMA).write.parquet(str(tmp_path / "query_lines.parquet"))
+    tuned = X.tune_rule_thresholds(spark, str(tmp_path), supports=(0.1, 0.6), confidences=(0.0, 1.0))
+    assert {(r["min_support"], r["min_confidence"]): r["n_hits"] for r in tuned.collect()} == {
+        (0.1, 0.0): 3, (0.1, 1.0): 3, (0.6, 0.0): 3, (0.6, 1.0): 3,
+    }
+    # Only the count of rules for each setting copies rows for the grid.
+    assert tuned._jdf.queryExecution().optimizedPlan().toString().count("explode(filter(") == 1
