@@ -45,6 +45,6 @@ def purchase_sequences(spark: SparkSession, folder: str, min_support: float = 0.
                            F.col("o_orderdate").alias("time"))
     lines = T.read_table(spark, folder, "lineitem").select("l_orderkey", "l_partkey")
     bought = lines.join(_brands(spark, folder), "l_partkey").join(orders, "l_orderkey")
-    bought = materialize(bought.select("customer", "time", "item").distinct(), "purchases")
+    bought = materialize(bought.select("customer", "time", "item"), "purchases")
     n_customers = bought.select("customer").distinct().count()
     return S.frequent_sequences(bought, math.ceil(min_support * n_customers))

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from basketlab.operators import sequences
 from basketlab.operators.revenue import revenue_itemsets
 from basketlab.operators.sequences import frequent_sequences
 
@@ -62,3 +63,21 @@ def test_sequences_match_brute_force(spark, min_count):
     rows = frequent_sequences(spark.createDataFrame(lines + lines[:9], "customer bigint, time int, item string"), min_count).collect()
     assert {tuple(map(tuple, r["sequence"])): r["freq"] for r in rows} == expected
     assert len(rows) == len(expected)
+
+
+def test_long_histories_are_written_once_and_counted_in_several_passes(spark, monkeypatch):
+    written, write = [], sequences.materialize
+    monkeypatch.setattr(sequences, "materialize", lambda df, name: written.append(name) or write(df, name))
+    monkeypatch.setattr(sequences, "CANDIDATES", 9000)
+    # Both histories have what lies between the first and the last set, but in opposite order.
+    between = [f"m{k}" for k in range(140)]
+    histories = [["a", *between, "yz"], ["a", *between[::-1], "yz"]]
+    lines = [(c, t, i) for c, h in enumerate(histories) for t, s in enumerate(h) for i in ([s] if s in between else s)]
+    rows = frequent_sequences(spark.createDataFrame(lines, "customer bigint, time int, item string"), 2).collect()
+    expected = {
+        (*first, *middle, *last)
+        for first in [(), (("a",),)] for middle in [(), *(((m,),) for m in between)] for last in [(), (("y",),), (("z",),), (("y", "z"),)]
+    } - {()}
+    assert {tuple(map(tuple, r["sequence"])) for r in rows} == expected
+    assert len(rows) == len(expected) and {r["freq"] for r in rows} == {2}
+    assert written.count("histories") == 1
