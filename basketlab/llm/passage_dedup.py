@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +29,10 @@ GRAM = 32
 FILTER_BITS = 1 << 28
 # Bytes looked at together, in a shard, and documents in a group, about.
 CHUNK = 1 << 21
-SHARD = 1 << 24
+SHARD = 1 << 22
 GROUP_DOCS = 4000
+# Bytes in one suffix array, about; building it takes some 90 times as much memory.
+TEXT = 1 << 19
 _NO_ID = -(1 << 63)
 
 
@@ -54,13 +58,15 @@ def anchors(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0x94D049BB133111EB)
     # The upper bits choose the anchor, the lower ones tell its place.
-    least, width, wanted = hashes >> np.uint64(28) << np.uint64(28), 1, length - GRAM + 1
+    del eights, part
+    least, width, wanted = hashes & ~np.uint64((1 << 28) - 1), 1, length - GRAM + 1
     least |= np.arange(len(hashes), dtype="u8")
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    place = (least & np.uint64((1 << 28) - 1)).astype("i8")
+    least &= np.uint64((1 << 28) - 1)
+    place = least.view("i8")
     whole = np.ones(n, bool)  # strings within one text
     for end in ends[:-1].tolist():
         whole[max(0, end - length + 1) : end] = False
@@ -74,7 +80,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
     """Ids, bytes and text ends of some documents at a time; every document is whole."""
     for batch in batches:
         ids, texts, size = [], [], 0
-        for own, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for own, text in zip(*(map(methodcaller("as_py"), c) for c in batch.columns), strict=True):
             ids.append(own)
             texts.append(text)
             size += len(text)
@@ -142,7 +148,7 @@ def _repeats_in_shard(group: pa.Table, length: int) -> pa.Table:
     _, kind, n = np.unique(group["anchor"].to_numpy()[np.sort(first)], return_inverse=True, return_counts=True)
     whole = group.take(copies).select(["id", "start", "stop"])
     varied = _alike_beside_anchor(group.take(np.sort(first)[n[kind] > 1]), length)
-    return pa.concat_tables([marked, whole, *([_repeats_in_text(varied, length)] if len(varied) else [])])
+    return pa.concat_tables([marked, whole, *(_repeats_in_text(part, length) for part in _by_anchor(varied))])
 
 
 def _alike_beside_anchor(group: pa.Table, length: int) -> pa.Table:
@@ -160,6 +166,17 @@ def _alike_beside_anchor(group: pa.Table, length: int) -> pa.Table:
     return group.filter(pa.array([max(seen[a], seen[b]) > 1 for a, b in sides], pa.bool_()))
 
 
+def _by_anchor(group: pa.Table) -> Iterator[pa.Table]:
+    """The bytes around some anchors at a time: strings with different anchors are never equal."""
+    group = group.take(np.argsort(group["anchor"].to_numpy(), kind="stable"))
+    anchor, sizes = group["anchor"].to_numpy(), pc.binary_length(group["bytes"]).to_numpy()
+    first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
+    part = (np.cumsum(sizes) - sizes)[first] // TEXT
+    begin = first[np.flatnonzero(np.diff(part, prepend=-1))]
+    for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(group)], strict=False):
+        yield group.slice(a, b - a)
+
+
 def _repeats_in_text(group: pa.Table, length: int) -> pa.Table:
     ids, starts, parts = group["id"].to_numpy(), group["start"].to_numpy(), group["bytes"].to_pylist()
     sizes = np.array([len(p) for p in parts]) + 1

@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from basketlab.llm import passage_dedup
 from basketlab.llm.components import connected
 from basketlab.llm.exact_dedup import exact_groups
 from basketlab.llm.language_model import score_documents
@@ -101,6 +105,27 @@ def test_passages_leave_their_first_place_only(docs, texts):
     assert {r.doc_id: bytes(r.kept) for r in drop_repeated_passages(docs).collect()} == expected
 
 
+def test_passages_of_a_shard_take_little_memory(monkeypatch):
+    monkeypatch.setattr(passage_dedup, "TEXT", 1 << 14, raising=False)
+    draw = np.random.default_rng(5)
+    raw = np.tile(draw.integers(97, 123, 150_000, "u1"), (2, 1))
+    raw[1, ::130] = 48  # the second text repeats the first, but for every 130th letter
+    texts = [t.tobytes() for t in raw]
+    every = SimpleNamespace(value=b"\xff" * (passage_dedup.FILTER_BITS >> 3))
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": texts})
+    group = pa.Table.from_batches(passage_dedup._segments(iter([batch]), 100, every))
+    tracemalloc.start()
+    ranges = passage_dedup._repeats_in_shard(group, 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    removed = np.zeros(150_000, bool)
+    for r in ranges.to_pylist():
+        assert r["id"] == 2
+        removed[r["start"] : r["stop"]] = True
+    assert (removed == (np.arange(150_000) % 130 > 0)).all()
+    assert peak < 15e6
+
+
 def test_near_duplicates_link_within_two_bits(docs, texts):
     prints = {k: fingerprint((t or "").encode(), 3) for k, t in texts.items()}
     part = {k: k for k in prints}
