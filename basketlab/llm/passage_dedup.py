@@ -113,8 +113,11 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(65 - FILTER_BITS.bit_length())).astype("i8")
 
 
-def _segments(batches: Iterator[pa.RecordBatch], length: int, repeated: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The bytes around repeated anchors; of equal ones in a chunk, the first goes on and the others are marked."""
+def _segments(batches: Iterator[pa.RecordBatch], length: int, repeated: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    """The bytes around repeated anchors; of equal ones in a chunk, the first goes on and the others are marked.
+
+    ``at`` is the place of the anchor in the bytes; marked ones have no bytes, and ``at`` is their size.
+    """
     bits = np.frombuffer(repeated.value, "u1")
     for ids, text, ends in _chunks(batches):
         first, last, hashes, place = anchors(text, ends, length)
@@ -129,26 +132,35 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int, repeated: Broadcas
             earliest = seen.setdefault(raw[a:b], k)
             again = earliest != k and (ids[earliest] != ids[k] or start[earliest] != start[k])
             kept.append(None if again else raw[a:b])
+        ids, start, marked = ids[order], start[order], np.array([part is None for part in kept], bool)
+        # Marked bytes are settled, so they need not meet: a passage with many copies is spread.
+        shard = np.where(marked, ids + start, hashes[order].view("i8")) % shards
+        at = np.where(marked, (last - first)[order] + length, (place - first)[order])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes[order].view("i8")), pa.array(ids[order]), pa.array(start[order]),
-             pa.array((last - first)[order] + start[order] + length), pa.array((place - first)[order].astype("i4")),
-             pa.array(kept, pa.binary())],
-            names=["anchor", "id", "start", "stop", "at", "bytes"],
+            [pa.array(shard.astype("i4")), pa.array(ids), pa.array(start), pa.array(at.astype("i4")), pa.array(kept, pa.binary())],
+            names=["shard", "id", "start", "at", "bytes"],
         )
 
 
+def _ranges(group: pa.Table, sizes: pa.ChunkedArray) -> pa.Table:
+    return pa.table({"id": group["id"], "start": group["start"], "stop": pc.add(group["start"], sizes.cast(pa.int64()))})
+
+
 def _repeats_in_shard(group: pa.Table, length: int) -> pa.Table:
     """The strings of a shard that start earlier in another place, as ranges of bytes."""
-    marked = group.filter(group["bytes"].is_null()).select(["id", "start", "stop"])
+    marked = group.filter(group["bytes"].is_null())
     group = group.filter(group["bytes"].is_valid()).sort_by([("id", "ascending"), ("start", "ascending")])
     place = np.stack([group["id"].to_numpy(), group["start"].to_numpy()], 1)
     _, first, same = np.unique(group["bytes"].combine_chunks().dictionary_encode().indices, return_index=True, return_inverse=True)
     # Bytes that came before as a whole need no further look, nor do anchors that are left alone.
-    copies = np.flatnonzero((place != place[first[same]]).any(1))
-    _, kind, n = np.unique(group["anchor"].to_numpy()[np.sort(first)], return_inverse=True, return_counts=True)
-    whole = group.take(copies).select(["id", "start", "stop"])
-    varied = _alike_beside_anchor(group.take(np.sort(first)[n[kind] > 1]), length)
-    return pa.concat_tables([marked, whole, *(_repeats_in_text(part, length) for part in _by_anchor(varied))])
+    whole = group.take(np.flatnonzero((place != place[first[same]]).any(1)))
+    group = group.take(np.sort(first))
+    anchor = [hash(part[at : at + GRAM]) for at, part in zip(group["at"].to_pylist(), group["bytes"].to_pylist(), strict=True)]
+    group = group.append_column("anchor", pa.array(anchor, pa.int64()))
+    _, kind, n = np.unique(group["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+    varied = _alike_beside_anchor(group.take(np.flatnonzero(n[kind] > 1)), length)
+    whole = _ranges(whole, pc.binary_length(whole["bytes"]))
+    return pa.concat_tables([_ranges(marked, marked["at"]), whole, *(_repeats_in_text(part, length) for part in _by_anchor(varied))])
 
 
 def _alike_beside_anchor(group: pa.Table, length: int) -> pa.Table:
@@ -247,12 +259,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100, doc_id: str = "do
     repeated = spark.sparkContext.broadcast(bytes(bits))
     n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = n_bytes // SHARD + 1
-    # Marked bytes are settled, so they need not meet: a passage with many copies is spread.
-    shard = F.when(F.col("bytes").isNull(), F.xxhash64("id", "start")).otherwise(F.col("anchor"))
     ranges = (
-        rows.mapInArrow(lambda batches: _segments(batches, length, repeated),
-                        "anchor bigint, id bigint, start bigint, stop bigint, at int, bytes binary")
-        .groupBy(F.pmod(shard, F.lit(shards)).alias("shard"))
+        rows.mapInArrow(lambda batches: _segments(batches, length, repeated, shards),
+                        "shard int, id bigint, start bigint, at int, bytes binary")
+        .groupBy("shard")
         .applyInArrow(lambda group: _repeats_in_shard(group, length), "id bigint, start bigint, stop bigint")
     )
     group = F.pmod(F.xxhash64("id"), F.lit(n_docs // GROUP_DOCS + 1)).alias("group")

@@ -113,7 +113,7 @@ def test_passages_of_a_shard_take_little_memory(monkeypatch):
     texts = [t.tobytes() for t in raw]
     every = SimpleNamespace(value=b"\xff" * (passage_dedup.FILTER_BITS >> 3))
     batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": texts})
-    group = pa.Table.from_batches(passage_dedup._segments(iter([batch]), 100, every))
+    group = pa.Table.from_batches(passage_dedup._segments(iter([batch]), 100, every, 1))
     tracemalloc.start()
     ranges = passage_dedup._repeats_in_shard(group, 100)
     peak = tracemalloc.get_traced_memory()[1]
