@@ -96,16 +96,18 @@ def _anchor_hashes(batches: Iterator[pa.RecordBatch], length: int, bucket_bits:
         found, n = np.unique(anchors(text, ends, length)[2], return_counts=True)
         found = np.repeat(found, np.minimum(n, 2))  # two are enough to tell a repeat
         buckets, first = np.unique((found >> np.uint64(64 - bucket_bits)).astype("i4"), return_index=True)
+        # The bucket has the upper bits, and the next 32 tell hashes apart well enough: at worst, a single anchor passes.
+        found = (found << np.uint64(bucket_bits) >> np.uint64(32)).astype("u4")
         parts = [part.tobytes() for part in np.split(found, first[1:])] if len(found) else []
         yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(parts, pa.binary())], names=["bucket", "hashes"])
 
 
 def _repeated(group: pa.Table, bucket_bits: int) -> pa.Table:
     """The part of the filter that a bucket's hashes fall into."""
-    hashes = np.sort(np.concatenate([np.frombuffer(h, "u8") for h in group["hashes"].to_pylist()]))
+    hashes = np.sort(np.concatenate([np.frombuffer(h, "u4") for h in group["hashes"].to_pylist()]))
     repeated = hashes[1:][hashes[1:] == hashes[:-1]]
     bits = np.zeros(FILTER_BITS >> bucket_bits, bool)
-    bits[_slots(repeated) & (len(bits) - 1)] = True
+    bits[repeated >> np.uint32(33 - len(bits).bit_length())] = True
     return pa.table({"bucket": group["bucket"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
