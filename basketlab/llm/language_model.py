@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -99,17 +99,23 @@ def train(model: Parameters, squares: list[np.ndarray], near: np.ndarray, far: n
             values += RATE * step / np.sqrt(square)
 
 
-@lru_cache(maxsize=1)
-def log_probabilities(stored: bytes) -> np.ndarray:
-    """log10 P(class | near, far) for all contexts, by ``near * CLASSES + far``."""
+def log_probabilities(stored: bytes, near: np.ndarray, far: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """log10 P(class | near, far) for each word's class.
+
+    Words are taken by their nearer class, so that a task holds the scores of
+    256 contexts at a time, not of all 65,536.
+    """
     context, first, second, target, bias = unpack(stored)
-    near, far = context @ first, context @ second
-    table = np.empty((CLASSES, CLASSES, CLASSES), "f4")
-    for k in range(CLASSES):
-        scores = (near[k] + far) @ target.T + bias
-        scores -= scores.max(1, keepdims=True)
-        table[k] = (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
-    return table.reshape(-1, CLASSES)
+    from_near, from_far = context @ first, context @ second
+    found = np.empty(len(word), "f4")
+    ends = np.cumsum(np.bincount(near, minlength=CLASSES))
+    for k, at in enumerate(np.split(np.argsort(near, kind="stable"), ends[:-1])):
+        if len(at):
+            scores = (from_near[k] + from_far) @ target.T + bias
+            scores -= scores.max(1, keepdims=True)
+            total = np.log(np.exp(scores).sum(1))
+            found[at] = (scores[far[at], word[at]] - total[far[at]]) / np.log(10)
+    return found
 
 
 def unpack(stored: bytes) -> Parameters:
@@ -144,12 +150,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), *[pa.binary()] * 3]
     ids, held, coded, n, known = [], [], [], 0, defaultdict(count().__next__)
     for batch in batches:
-        for doc_id, out, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            words = text.lower().split()
+        for doc_id, out, text in zip(*batch.columns, strict=True):  # one text at a time becomes a Python object
+            words = text.as_py().lower().split()
             words.append(_END_WORD)
             coded.append(np.fromiter(map(known.__getitem__, words), "i4", len(words)))
-            ids.append(doc_id)
-            held.append(out)
+            ids.append(doc_id.as_py())
+            held.append(out.as_py())
             n += len(words)
             if n >= BLOCK_WORDS:
                 yield block()
@@ -158,21 +164,27 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The blocks one by one, as a batch may hold many of them."""
+    for batch in batches:
+        for k in range(len(batch)):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def _training(row: dict) -> np.ndarray:
     """Which words of a block are in training texts."""
     return np.repeat(~np.array(row["held_out"], bool), row["lengths"])
 
 
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            hashes = np.frombuffer(row["hashes"], "i8")
-            counts = np.bincount(unpacked_numbers(row["words"])[_training(row)], minlength=len(hashes))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(hashes), row["block"])), pa.array(np.arange(len(hashes), dtype="i4")),
-                 pa.array(hashes), pa.array(np.frombuffer(row["endings"], "u1").astype("i2")), pa.array(counts)],
-                names=["block", "place", "hash", "ending", "n"],
-            )
+    for row in _rows(batches):
+        hashes = np.frombuffer(row["hashes"], "i8")
+        counts = np.bincount(unpacked_numbers(row["words"])[_training(row)], minlength=len(hashes))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(hashes), row["block"])), pa.array(np.arange(len(hashes), dtype="i4")),
+             pa.array(hashes), pa.array(np.frombuffer(row["endings"], "u1").astype("i2")), pa.array(counts)],
+            names=["block", "place", "hash", "ending", "n"],
+        )
 
 
 def word_classes(row: dict, frequent: dict[int, int]) -> np.ndarray:
@@ -187,12 +199,11 @@ def word_classes(row: dict, frequent: dict[int, int]) -> np.ndarray:
 def _trained(batches: Iterator[pa.RecordBatch], frequent: dict[int, int], shares: np.ndarray) -> Iterator[pa.RecordBatch]:
     model, seen, draw = initial_parameters(shares), 0, np.random.default_rng(1)
     squares = [np.full(p.shape, 1e-6, "f4") for p in model]
-    for batch in batches:
-        for row in batch.to_pylist():
-            classes, learn = word_classes(row, frequent)[unpacked_numbers(row["words"])], _training(row)
-            near, far = contexts(classes, np.array(row["lengths"]))
-            train(model, squares, near[learn], far[learn], classes[learn], shares, draw)
-            seen += int(learn.sum())
+    for row in _rows(batches):
+        classes, learn = word_classes(row, frequent)[unpacked_numbers(row["words"])], _training(row)
+        near, far = contexts(classes, np.array(row["lengths"]))
+        train(model, squares, near[learn], far[learn], classes[learn], shares, draw)
+        seen += int(learn.sum())
     if seen:
         yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([pack(model)], pa.binary())], names=["seen", "model"])
 
@@ -232,7 +243,7 @@ def _scored(block: pa.Table, counts: pa.Table, totals: np.ndarray, stored: bytes
         classes = of_word[words]
         near, far = contexts(classes, lengths)
         within = np.log10(totals[:, 0] + 0.5 * (totals[:, 1] + 1))
-        score = plain + per_text(log_probabilities(stored)[near.astype("i4") * CLASSES + far, classes].astype("f8") - within[classes])
+        score = plain + per_text(log_probabilities(stored, near, far, classes).astype("f8") - within[classes])
     return pa.table({
         "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()),
         "n_tokens": lengths, "n_known": per_text((known > 0)[words].astype("i8")),
@@ -260,11 +271,14 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     lists = blocks.drop("doc_ids").mapInArrow(_word_lists, "block bigint, place int, hash bigint, ending smallint, n bigint")
     # A word has one row for each block that holds it.
-    vocabulary = materialize(lists.groupBy("hash", "ending").agg(F.sum("n").alias("n")).where("n > 0"), "vocabulary")
+    vocabulary = lists.groupBy("hash", "ending").agg(F.sum("n").alias("n")).where("n > 0").persist(StorageLevel.DISK_ONLY)
     end = np.array([xxh3_64_intdigest(_END_WORD)], "u8").view("i8").tolist()[0]
     top = vocabulary.where(F.col("hash") != end).orderBy(F.desc("n"), "hash").limit(END).collect()
     frequent = {end: END} | {r["hash"]: k for k, r in enumerate(top)}
-    own = docs.sparkSession.createDataFrame(list(frequent.items()), "hash bigint, own int")
+    # An Arrow table reaches Spark without Python workers of its own.
+    own = docs.sparkSession.createDataFrame(
+        pa.table({"hash": pa.array(list(frequent), pa.int64()), "own": pa.array(list(frequent.values()), pa.int32())})
+    )
     totals = np.zeros((CLASSES, 2))
     for r in (
         vocabulary.join(F.broadcast(own), "hash", "left")
@@ -274,7 +288,8 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         totals[r["class"]] = r["n"], r["v"]
     shares = (totals[:, 0] + 1) / (totals[:, 0] + 1).sum()
     trained = blocks.mapInArrow(lambda batches: _trained(batches, frequent, shares), "seen bigint, model binary")
-    stored = average_models(materialize(trained, "models"))
+    stored = average_models(trained.persist(StorageLevel.DISK_ONLY))
+    trained.unpersist()
     # Every word with a class of its own is in the vocabulary, so blocks need no hashes from here on.
     known = vocabulary.select("hash", "n").join(F.broadcast(own), "hash", "left")
     counts = lists.select("block", "place", "hash").join(known, "hash").select("block", "place", "n", "own")

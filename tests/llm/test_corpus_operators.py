@@ -16,7 +16,7 @@ import pytest
 from basketlab.llm import passage_dedup
 from basketlab.llm.components import connected
 from basketlab.llm.exact_dedup import exact_groups
-from basketlab.llm.language_model import score_documents
+from basketlab.llm.language_model import CLASSES, Parameters, initial_parameters, log_probabilities, pack, score_documents
 from basketlab.llm.line_dedup import drop_repeated_lines
 from basketlab.llm.mixing import cycling_weights, mix_documents
 from basketlab.llm.packing import pack_documents, plan_sequences
@@ -231,3 +231,19 @@ def test_model_beats_word_counts_on_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     held = score_documents(docs).where("held_out").collect()
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_scoring_holds_few_contexts_at_a_time():
+    draw = np.random.default_rng(5)
+    shares = np.full(CLASSES, 1 / CLASSES)
+    model = Parameters(*(p + draw.standard_normal(p.shape).astype("f4") for p in initial_parameters(shares)))
+    near, far, word = draw.integers(0, CLASSES, (3, 5_000)).astype("u1")
+    tracemalloc.start()
+    found = log_probabilities(pack(model), near, far, word)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4_000_000  # the scores of all contexts take 67 MB
+    context, first, second, target, bias = (p.astype("f8") for p in model)
+    scores = (context[near] @ first + context[far] @ second) @ target.T + bias
+    expected = scores[np.arange(len(word)), word] - np.logaddexp.reduce(scores, axis=1)
+    assert np.allclose(found, expected / np.log(10), atol=1e-3)
